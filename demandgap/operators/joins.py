@@ -1,0 +1,27 @@
+"""Joins of a large table with a small lookup table, broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side is broadcast only when its measured size is under this bound.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Approximate in-memory size of ``df``: the JSON length of its rows plus a per-row overhead."""
+    row = df.agg(F.count("*").alias("n"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("b")).first()
+    return int(row["b"] or 0) + 32 * int(row["n"])
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting the lookup when it measures under the bound.
+
+    Beyond the bound the join is an ordinary shuffled join, which adaptive execution can
+    still split for skewed keys.
+    """
+    side = F.broadcast(small) if measured_bytes(small) <= MAX_BROADCAST_BYTES else small
+    return big.join(side, on, how)
