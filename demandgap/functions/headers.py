@@ -15,8 +15,8 @@ from demandgap.constants import MONTH_ABBREVIATIONS
 # Characters Python's str.strip() removes: ASCII and Unicode white space, written as a Java regex class.
 _WHITE = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 _ABBR = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
-_SLASH_FORM = "^" + _ABBR + "/([0-9]{2,4})$"
-_PACKED_FORM = "^" + _ABBR + "([0-9]{2})$"
+# An abbreviation then either '/' and 2 to 4 digits, or exactly 2 digits directly.
+_MONTH_FORM = "^" + _ABBR + "(?:/([0-9]{2,4})|([0-9]{2}))$"
 
 
 def _abbreviations() -> Column:
@@ -46,16 +46,28 @@ def _year_from_digits(digits: Column) -> Column:
     )
 
 
-def parse_month_text(cleaned: Column) -> Column:
-    """First day of the month a cleaned header names, or null when it names none."""
-    slash_abbr = F.regexp_extract(cleaned, _SLASH_FORM, 1)
-    packed_abbr = F.regexp_extract(cleaned, _PACKED_FORM, 1)
-    abbr = F.when(slash_abbr != "", slash_abbr).when(packed_abbr != "", packed_abbr)
-    digits = F.when(slash_abbr != "", F.regexp_extract(cleaned, _SLASH_FORM, 2)).when(
-        packed_abbr != "", F.regexp_extract(cleaned, _PACKED_FORM, 2)
+def month_parts(cleaned: Column) -> Column:
+    """Struct (``abbr``, ``digits``) of a cleaned header naming a month; both empty when it names none."""
+    return F.struct(
+        F.regexp_extract(cleaned, _MONTH_FORM, 1).alias("abbr"),
+        F.concat(F.regexp_extract(cleaned, _MONTH_FORM, 2), F.regexp_extract(cleaned, _MONTH_FORM, 3)).alias("digits"),
     )
+
+
+def month_from_parts(parts: Column) -> Column:
+    """First day of the month a ``month_parts`` struct names, or null."""
+    abbr, digits = parts["abbr"], parts["digits"]
     month_no = F.array_position(_abbreviations(), abbr).cast("int")
-    return F.when(abbr.isNotNull(), F.make_date(_year_from_digits(digits), month_no, F.lit(1)))
+    return F.when(abbr != "", F.make_date(_year_from_digits(digits), month_no, F.lit(1)))
+
+
+def parse_month_text(cleaned: Column) -> Column:
+    """First day of the month a cleaned header names, or null when it names none.
+
+    Over a DataFrame, prefer selecting ``month_parts`` into a column first and applying
+    ``month_from_parts`` to it, so the regular expression runs once per header.
+    """
+    return month_from_parts(month_parts(cleaned))
 
 
 def header_month(header: Column, header_date: Column) -> Column:

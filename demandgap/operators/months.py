@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgap.constants import PLAN, REQUEST
-from demandgap.functions.headers import clean_header, month_label, parse_month_text
+from demandgap.functions.headers import clean_header, month_from_parts, month_label, month_parts, parse_month_text
 
 SHEET_KEYS = ("upload_id", "sheet")
 
@@ -46,15 +46,16 @@ def with_reader_names(headers: DataFrame) -> DataFrame:
 
 
 def with_parsed_month(headers: DataFrame) -> DataFrame:
-    """Add ``cleaned``, ``month`` (first day of the month a header names, else null) and ``normalised``."""
-    cleaned = clean_header(F.col("header"))
-    month = F.coalesce(F.trunc(F.col("header_date"), "month"), parse_month_text(cleaned))
-    return headers.select(
-        "*",
-        cleaned.alias("cleaned"),
-        month.alias("month"),
-        F.when(month.isNotNull(), month_label(month)).otherwise(cleaned).alias("normalised"),
-    )
+    """Add ``cleaned``, ``month`` (first day of the month a header names, else null) and ``normalised``.
+
+    Built in steps over named columns, so each header is cleaned and matched once.
+    """
+    cleaned = headers.select("*", clean_header(F.col("header")).alias("cleaned"))
+    parts = cleaned.select("*", month_parts(F.col("cleaned")).alias("_parts"))
+    month = F.coalesce(F.trunc(F.col("header_date"), "month"), month_from_parts(F.col("_parts")))
+    dated = parts.select("*", month.alias("month")).drop("_parts")
+    normalised = F.when(F.col("month").isNotNull(), month_label(F.col("month"))).otherwise(F.col("cleaned"))
+    return dated.select("*", normalised.alias("normalised"))
 
 
 def classified_headers(headers: DataFrame) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Plain SQL statements stating what some jobs return, kept beside the jobs as a check on them.
+
+Each ``sql/<name>.sql`` file computes the result of the job of the same name over tables
+registered under their own names (``demand_entries``, ``sheet_headers``, ...). The tests run
+them on a second SQL engine and compare the results with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+ORACLE_SQL: dict[str, str] = {path.stem: path.read_text() for path in sorted(_SQL_DIR.glob("*.sql"))}
