@@ -59,7 +59,13 @@ def with_parsed_month(headers: DataFrame) -> DataFrame:
 
 
 def classified_headers(headers: DataFrame) -> DataFrame:
-    """Headers with reader names, parsed months and ``is_month``: a month that is not a repeat."""
+    """Headers with reader names, parsed months and ``is_month``: a month that is not a repeat.
+
+    Already classified headers (those carrying ``is_month``) are returned unchanged, so a job
+    can classify once, pin the result and hand it to every step.
+    """
+    if "is_month" in headers.columns:
+        return headers
     parsed = with_parsed_month(with_reader_names(headers))
     return parsed.withColumn("is_month", F.col("month").isNotNull() & (F.col("repeat") == 0))
 

@@ -39,6 +39,7 @@ from demandgap.plans.headers import (
     invalid_upload_reasons,
     month_axes,
 )
+from demandgap.session import pin
 from demandgap.sources.tables import filter_choices, sheet_headers, sheet_rows, workbook_uploads
 
 ROW_KEYS = ("upload_id", "scenario", "row_no")
@@ -189,6 +190,42 @@ def cycle_lines(scanned: DataFrame, metas: DataFrame) -> DataFrame:
     return with_meta.select("*", meta_keys.alias(META_KEYS))
 
 
+def sheet_tables(uploads: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
+    """The small per-upload and per-sheet tables a comparison of uploads is driven by, each pinned.
+
+    ``events``: distinct uploads; ``headers``: classified PLAN and REQUEST headers of uploads
+    having both sheets; ``accepted``: ids of uploads that can be compared; ``available``:
+    (upload, report) pairs they can produce; ``axes``: each upload's sorted month axis;
+    ``layouts``: per sheet, where its dimension and month columns are; ``metas``: per sheet,
+    the positions of PLAN's metadata columns. All are bounded by the number of sheets and
+    their widths, never by the number of data rows, and are checkpointed once, so every later
+    step reads them instead of re-deriving them from the header cells.
+    """
+    events = pin(distinct_uploads(uploads))
+    sheets = headers.where(comparison_sheets()).join(comparable_uploads(events), "upload_id", "left_semi")
+    classified = pin(classified_headers(sheets))
+    accepted = pin(accepted_uploads(events, classified))
+    in_accepted = classified.join(accepted, "upload_id", "left_semi")
+    return {
+        "events": events,
+        "headers": classified,
+        "accepted": accepted,
+        "available": pin(available_reports(events, classified)),
+        "axes": pin(
+            month_axes(events, classified).groupBy("upload_id").agg(F.array_sort(F.collect_list("month")).alias("axis"))
+        ),
+        "layouts": pin(sheet_layouts(in_accepted)),
+        "metas": pin(meta_layouts(in_accepted)),
+        "plan_columns": pin(plan_columns(in_accepted)),
+    }
+
+
+def accepted_rows(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """PLAN and REQUEST rows of accepted uploads with their sheet layout attached."""
+    data = rows.where(comparison_sheets()).join(tables["accepted"], "upload_id", "left_semi")
+    return lookup_join(data, tables["layouts"], list(SHEET_KEYS), "left")
+
+
 def compare_cycle_of(
     uploads: DataFrame, headers: DataFrame, rows: DataFrame, selections: DataFrame | None = None
 ) -> DataFrame:
@@ -196,17 +233,13 @@ def compare_cycle_of(
 
     With ``selections`` (``upload_id, dimension, chosen``), each upload's saved filters also apply.
     """
-    accepted = accepted_uploads(uploads, headers)
-    scanned = scanned_rows(uploads, headers, rows, accepted)
-    metas = meta_layouts(headers.join(accepted, "upload_id", "left_semi"))
-    lines = cycle_lines(scanned, metas)
+    tables = sheet_tables(uploads, headers)
+    lines = cycle_lines(accepted_rows(rows, tables), tables["metas"])
     dims = ["upload_id", F.col("sheet").alias("scenario"), "row_no", *dimension_cells(), META_KEYS, "months", "cells"]
-    kept = kept_rows(lines.select(*dims), plan_columns(headers), selections)
+    kept = kept_rows(lines.select(*dims), tables["plan_columns"], selections)
     monthly = monthly_quantities(kept, ["upload_id", "scenario", *DIMENSIONS, META_KEYS])
-    available = available_reports(uploads, headers)
-    axes = month_axes(uploads, headers).groupBy("upload_id").agg(F.array_sort(F.collect_list("month")).alias("axis"))
-    meta_counts = metas.where(F.col("sheet") == PLAN).select("upload_id", F.size("meta_positions").alias("n_meta"))
-    return cycle_reports(monthly, available, axes, meta_counts)
+    meta_counts = tables["metas"].where(F.col("sheet") == PLAN).select("upload_id", F.size("meta_positions").alias("n_meta"))
+    return cycle_reports(monthly, tables["available"], tables["axes"], meta_counts)
 
 
 def compare_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,27 @@ def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter selections users saved for an upload."""
     return read_table(spark, data_dir, "filter_choices")
+
+
+def stream_source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path a file stream reads a table from: its folder, or a pattern matching it when it is one file.
+
+    A streaming file source lists the files under a folder; a table stored as a single file
+    is matched by a glob instead, which the source accepts.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+        return path
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A table read as a stream of its files, with the schema of the stored table."""
+    schema = read_table(spark, data_dir, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(stream_source_path(spark, data_dir, name))
+    )
