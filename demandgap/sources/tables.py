@@ -13,6 +13,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer splits than cores.
+
+    A table written as a few large row groups scans as a few tasks, leaving the per-row
+    work that follows on a few cores; a round-robin repartition spreads it. At cluster scale
+    a scan yields far more splits than cores and the scan is returned unchanged, so the big
+    tables are never shuffled for this. Filters and column selections still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def demand_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long export: one quantity per scenario, line and month."""
     return read_table(spark, data_dir, "demand_entries")
@@ -30,7 +42,7 @@ def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One data row of one sheet, as the text of its cells by column position."""
-    return read_table(spark, data_dir, "sheet_rows")
+    return spread_thin_scan(read_table(spark, data_dir, "sheet_rows"))
 
 
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
