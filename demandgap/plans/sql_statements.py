@@ -11,4 +11,4 @@ from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
-ORACLE_SQL: dict[str, str] = {path.stem: path.read_text() for path in sorted(_SQL_DIR.glob("*.sql"))}
+SQL_STATEMENTS: dict[str, str] = {path.stem: path.read_text() for path in sorted(_SQL_DIR.glob("*.sql"))}
