@@ -17,6 +17,7 @@ import pytest
 
 from demandgap.constants import DIMENSIONS, HEADER_OF, MISSING_MARKERS
 from demandgap.plans.workbooks import (
+    compare_cycle_of,
     current_versions_of,
     demand_of,
     effective_selections_of,
@@ -77,6 +78,7 @@ ROWS = [
     (1, "PLAN", 2, ["4315", "NA", None, "", "EXPORTAÇÃO", "fc", "002", "1,5", None, "+5", "#REF!", "-4"]),
     (1, "PLAN", 7, ["4316", "Need B"]),
     (1, "PLAN", 9, ["N/A", "null", "S2", "B2", "MERCADO INTERNO", "FIRM", "003", "inf", "1e999", "NaN", "", "0"]),
+    (1, "PLAN", 10, ["4316", "Need A", "S1", "B1", "MERCADO INTERNO", "FC", "005", "4", None, "2", "1", "1"]),
     (1, "REQUEST", 1, ["Need A", "4315 ", "B1", "MERCADO INTERNO", "FC", "001", "12", "-1.5", " 1e3 "]),
     (1, "REQUEST", 3, ["Need C", "9999", "B9", "None", "FC ", "004", None, None, None]),
     (1, "REQUEST", 4, []),
@@ -224,3 +226,38 @@ def test_current_versions(frames):
         ("b.xlsx", 2, _at(3), 1),
         ("c.xlsx", 3, _at(4), 1),
     ]
+
+
+CHOICE_SCHEMA = "choice_id bigint, upload_id bigint, dimension string, chosen array<string>, chosen_at timestamp"
+
+
+def _cycle_rows(df):
+    return sorted(((r.upload_id, r.report, tuple(r["keys"]), r.month, r.value) for r in df.collect()), key=repr)
+
+
+def test_saved_selections_filter_the_cycle(spark, frames):
+    uploads, headers, rows = frames
+    # Made-up saved choices: upload 1 keeps site 4315 only; upload 4 chose no need at all.
+    choices = spark.createDataFrame(
+        [
+            (1, 1, "SITE", ["4315", "not a site"], _at(6)),
+            (2, 1, "SITE", ["4316"], _at(5)),
+            (3, 4, "PRODUCT NEED", [], _at(6)),
+            (4, 5, "PRODUCT BRAND", None, _at(6)),
+        ],
+        CHOICE_SCHEMA,
+    )
+    plain = _cycle_rows(compare_cycle_of(uploads, headers, rows))
+    selected = _cycle_rows(compare_cycle_of(uploads, headers, rows, effective_selections_of(choices)))
+    assert plain != selected
+    by_upload = lambda found, upload_id: [r for r in found if r[0] == upload_id]
+    # An upload without a non-null choice is compared exactly as without selections.
+    assert by_upload(selected, 5) == by_upload(plain, 5)
+    # An empty list keeps nothing: only the total rows are left, all zero.
+    upload_4 = by_upload(selected, 4)
+    assert upload_4 and all(set(keys) == {"TOTAL GERAL"} and value == 0 for _, _, keys, _, value in upload_4)
+    # The chosen site list filters the rows; group rows keep only site 4315.
+    need_rows = [r for r in by_upload(selected, 1) if r[1] == "Step1_Comparativo_Need" and r[2][0] != "TOTAL GERAL"]
+    assert need_rows and {keys[0] for _, _, keys, _, _ in need_rows} == {"4315"}
+    plain_sites = {r[2][0] for r in by_upload(plain, 1) if r[1] == "Step1_Comparativo_Need" and r[2][0] != "TOTAL GERAL"}
+    assert plain_sites - {"4315"}
