@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandgap.constants import DIMENSIONS, HEADER_OF, MISSING_MARKERS
 from demandgap.plans.workbooks import (
@@ -25,6 +26,8 @@ from demandgap.plans.workbooks import (
     scanned_rows,
     unparseable_of,
 )
+from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
+from demandgap.plans.demand import report_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
 UPLOAD_SCHEMA = (
@@ -82,6 +85,7 @@ ROWS = [
     (1, "REQUEST", 1, ["Need A", "4315 ", "B1", "MERCADO INTERNO", "FC", "001", "12", "-1.5", " 1e3 "]),
     (1, "REQUEST", 3, ["Need C", "9999", "B9", "None", "FC ", "004", None, None, None]),
     (1, "REQUEST", 4, []),
+    (1, "REQUEST", 5, ["Need A", "4316", "B1", "MERCADO INTERNO", "FC", "005", "2", "3", "1"]),
     (1, "Capa", 1, ["5"]),
     (2, "PLAN", 1, ["4315", "Need A", "S1", "B1", "MI", "FC", "001", "1"]),
     (4, "PLAN", 1, ["4315", "Need A", "S1", "B1", "MI", "FC", "001", "obs"]),
@@ -261,3 +265,22 @@ def test_saved_selections_filter_the_cycle(spark, frames):
     assert need_rows and {keys[0] for _, _, keys, _, _ in need_rows} == {"4315"}
     plain_sites = {r[2][0] for r in by_upload(plain, 1) if r[1] == "Step1_Comparativo_Need" and r[2][0] != "TOTAL GERAL"}
     assert plain_sites - {"4315"}
+
+
+@pytest.mark.parametrize("spec", [NEED_SPEC, SERIES_SPEC, REQUEST_SPEC], ids=lambda s: s.name)
+def test_cycle_report_follows_the_export_report(spark, frames, spec):
+    """An upload's report equals the export's report plan run over that upload's own rows and axis."""
+    uploads, headers, rows = frames
+    lines = demand_of(scanned_rows(uploads, headers, rows)).where("upload_id = 1")
+    axis = [dt.date(2026, m, 1) for m in (1, 2, 3, 4)]
+    expected = sorted(
+        ((*[r[k] for k in spec.keys], r.month, r.value) for r in report_of(lines, spec, axis=axis).collect()), key=repr
+    )
+    cycle = compare_cycle_of(uploads, headers, rows).where(F.col("upload_id") == 1).where(F.col("report") == spec.name)
+    got = sorted(((*r["keys"], r.month, r.value) for r in cycle.collect()), key=repr)
+    if spec is SERIES_SPEC:
+        # Upload 1's REQUEST sheet has no PRODUCT SERIES column, so its series report is absent.
+        assert got == []
+        return
+    assert len(expected) > len(axis) + 1
+    assert got == expected
