@@ -28,6 +28,7 @@ from demandgap.plans.workbooks import (
 )
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
+from demandgap.plans.ingest import archive_of, header_rows
 from tests.test_functions import py_clean, py_month, py_quantity
 
 UPLOAD_SCHEMA = (
@@ -284,3 +285,23 @@ def test_cycle_report_follows_the_export_report(spark, frames, spec):
         return
     assert len(expected) > len(axis) + 1
     assert got == expected
+
+
+def test_archive_keeps_every_listed_sheet(spark, frames):
+    uploads, headers, rows = frames
+    got = sorted((tuple(r) for r in archive_of(uploads, rows).collect()), key=repr)
+    listed = {(u[0], s) for u in UPLOADS for s in u[7]}
+    expected = sorted(
+        (
+            (upload_id, sheet, row_no, [_read(c) if c is not None else None for c in cells])
+            for upload_id, sheet, row_no, cells in ROWS
+            if (upload_id, sheet) in listed
+        ),
+        key=repr,
+    )
+    assert got == expected
+    assert any(sheet == "Capa" for _, sheet, _, _ in got)
+    header_cells = {(r.upload_id, r.sheet): r.cells for r in header_rows(uploads, headers).collect()}
+    assert header_cells[(1, "REQUEST")][-1] is None
+    assert header_cells[(1, "PLAN")][:2] == ["SITE", "PRODUCT NEED"]
+    assert (2, "PLAN") not in header_cells
