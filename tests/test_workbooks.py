@@ -28,7 +28,7 @@ from demandgap.plans.workbooks import (
 )
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
-from demandgap.plans.ingest import archive_of, header_rows
+from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
 UPLOAD_SCHEMA = (
@@ -305,3 +305,13 @@ def test_archive_keeps_every_listed_sheet(spark, frames):
     assert header_cells[(1, "REQUEST")][-1] is None
     assert header_cells[(1, "PLAN")][:2] == ["SITE", "PRODUCT NEED"]
     assert (2, "PLAN") not in header_cells
+
+
+def test_consolidation_reads_current_versions_only(frames):
+    uploads, headers, rows = frames
+    current = current_ingested_of(uploads, headers, rows)
+    # a.xlsx was uploaded as 1, 4 and 5; 5 is the latest (a tie on time goes to the greater id).
+    # b.xlsx and c.xlsx lack an exactly named PLAN or REQUEST sheet, so they add nothing.
+    assert {r.upload_id for r in current.select("upload_id").distinct().collect()} == {5}
+    only_5 = ingest_of(uploads.where("upload_id = 5"), headers, rows)
+    assert sorted(map(tuple, current.collect()), key=repr) == sorted(map(tuple, only_5.collect()), key=repr)
