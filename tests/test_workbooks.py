@@ -26,6 +26,7 @@ from demandgap.plans.workbooks import (
     scanned_rows,
     unparseable_of,
 )
+from demandgap.operators.months import month_columns
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
@@ -315,3 +316,15 @@ def test_consolidation_reads_current_versions_only(frames):
     assert {r.upload_id for r in current.select("upload_id").distinct().collect()} == {5}
     only_5 = ingest_of(uploads.where("upload_id = 5"), headers, rows)
     assert sorted(map(tuple, current.collect()), key=repr) == sorted(map(tuple, only_5.collect()), key=repr)
+
+
+def test_month_columns_of_every_sheet(frames):
+    _, headers, _ = frames
+    got = sorted((r.upload_id, r.sheet, r.position, r.month) for r in month_columns(headers).collect())
+    sheets = sorted({(h[0], h[1]) for h in HEADERS})
+    expected = sorted(
+        (upload_id, sheet, position, month) for upload_id, sheet in sheets for position, month in _layout(upload_id, sheet)[1]
+    )
+    assert got == expected
+    # The repeated fev/26 at position 10 and the non-month janeiro/26 are not month columns.
+    assert (1, "PLAN", 10) not in {g[:3] for g in got} and (1, "PLAN", 12) not in {g[:3] for g in got}
