@@ -29,6 +29,7 @@ from demandgap.plans.workbooks import (
 from demandgap.operators.months import month_columns
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
+from demandgap.plans.headers import invalid_upload_reasons
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
@@ -328,3 +329,21 @@ def test_month_columns_of_every_sheet(frames):
     assert got == expected
     # The repeated fev/26 at position 10 and the non-month janeiro/26 are not month columns.
     assert (1, "PLAN", 10) not in {g[:3] for g in got} and (1, "PLAN", 12) not in {g[:3] for g in got}
+
+
+def test_invalid_upload_reasons(frames):
+    uploads, headers, _ = frames
+    got = sorted(tuple(r) for r in invalid_upload_reasons(uploads, headers).collect())
+    six = ["SITE", "PRODUCT NEED", "PRODUCT SERIES", "PRODUCT BRAND", "PRODUCT MARKET", "DEMAND TYPE"]
+    expected = sorted(
+        [
+            (1, "REQUEST lacks PRODUCT SERIES"),
+            (2, "missing sheet PLAN"),
+            (3, "missing sheet REQUEST"),
+            *[(5, f"PLAN lacks {h}") for h in six if h not in ("SITE", "PRODUCT NEED")],
+            *[(5, f"REQUEST lacks {h}") for h in six],
+            # PLAN's second SITE column reads as SITE.1, which REQUEST does not have.
+            (5, "REQUEST lacks SITE.1"),
+        ]
+    )
+    assert got == expected
