@@ -29,7 +29,7 @@ from demandgap.plans.workbooks import (
 from demandgap.operators.months import month_columns
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
-from demandgap.plans.headers import invalid_upload_reasons
+from demandgap.plans.headers import invalid_upload_reasons, month_axes
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
@@ -347,3 +347,18 @@ def test_invalid_upload_reasons(frames):
         ]
     )
     assert got == expected
+
+
+def test_month_axes_join_both_sheets(frames):
+    uploads, headers, _ = frames
+    got = sorted((r.upload_id, r.month) for r in month_axes(uploads, headers).collect())
+    expected = sorted(
+        {
+            (upload_id, month)
+            for upload_id in _comparable_ids()
+            for sheet in ("PLAN", "REQUEST")
+            for _, month in _layout(upload_id, sheet)[1]
+        }
+    )
+    assert got == expected
+    assert [m for u, m in got if u == 1] == [dt.date(2026, m, 1) for m in (1, 2, 3, 4)]
