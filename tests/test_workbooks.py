@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import re
+import tempfile
 from collections import defaultdict
 
 import pytest
@@ -29,7 +31,7 @@ from demandgap.plans.workbooks import (
 from demandgap.operators.months import month_columns
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
-from demandgap.plans.headers import invalid_upload_reasons, month_axes
+from demandgap.plans.headers import invalid_upload_reasons, month_axes, month_header_conflicts
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
@@ -362,3 +364,16 @@ def test_month_axes_join_both_sheets(frames):
     )
     assert got == expected
     assert [m for u, m in got if u == 1] == [dt.date(2026, m, 1) for m in (1, 2, 3, 4)]
+
+
+def test_month_header_conflicts(spark, frames):
+    _, headers, _ = frames
+    folder = tempfile.mkdtemp(prefix="demandgap-headers-")
+    headers.write.parquet(os.path.join(folder, "sheet_headers.parquet"))
+    got = sorted(tuple(r) for r in month_header_conflicts(spark, folder).collect())
+    assert got == [
+        (1, "PLAN", dt.date(2026, 1, 1), 7, "jan/26", True),
+        (1, "PLAN", dt.date(2026, 1, 1), 8, "JAN-2026", True),
+        (1, "PLAN", dt.date(2026, 2, 1), 9, "fev/26", True),
+        (1, "PLAN", dt.date(2026, 2, 1), 10, "fev/26", False),
+    ]
