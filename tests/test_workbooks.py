@@ -31,7 +31,7 @@ from demandgap.plans.workbooks import (
 from demandgap.operators.months import month_columns
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
-from demandgap.plans.headers import invalid_upload_reasons, month_axes, month_header_conflicts
+from demandgap.plans.headers import invalid_upload_reasons, month_axes, month_header_conflicts, one_sided_months
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
@@ -377,3 +377,18 @@ def test_month_header_conflicts(spark, frames):
         (1, "PLAN", dt.date(2026, 2, 1), 9, "fev/26", True),
         (1, "PLAN", dt.date(2026, 2, 1), 10, "fev/26", False),
     ]
+
+
+def test_one_sided_months(spark, frames):
+    uploads, headers, _ = frames
+    folder = tempfile.mkdtemp(prefix="demandgap-sheets-")
+    uploads.write.parquet(os.path.join(folder, "workbook_uploads.parquet"))
+    headers.write.parquet(os.path.join(folder, "sheet_headers.parquet"))
+    got = sorted(tuple(r) for r in one_sided_months(spark, folder).collect())
+    assert got == [
+        (1, dt.date(2026, 2, 1), "PLAN"),
+        (1, dt.date(2026, 4, 1), "REQUEST"),
+        (4, dt.date(2025, 7, 1), "REQUEST"),
+        (4, dt.date(2025, 8, 1), "REQUEST"),
+        (5, dt.date(2026, 1, 1), "PLAN"),
+    ]
