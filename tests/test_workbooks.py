@@ -31,7 +31,16 @@ from demandgap.plans.workbooks import (
 from demandgap.operators.months import month_columns
 from demandgap.operators.reports import NEED_SPEC, REQUEST_SPEC, SERIES_SPEC
 from demandgap.plans.demand import report_of
-from demandgap.plans.headers import invalid_upload_reasons, month_axes, month_header_conflicts, one_sided_months
+from demandgap.plans.headers import (
+    invalid_upload_reasons,
+    metadata_columns,
+    metadata_layout_mismatches,
+    month_axes,
+    month_header_conflicts,
+    one_sided_months,
+    report_key_columns,
+    require_month_columns,
+)
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
 from tests.test_functions import py_clean, py_month, py_quantity
 
@@ -392,3 +401,36 @@ def test_one_sided_months(spark, frames):
         (4, dt.date(2025, 8, 1), "REQUEST"),
         (5, dt.date(2026, 1, 1), "PLAN"),
     ]
+
+
+@pytest.fixture(scope="module")
+def sheet_folder(frames):
+    uploads, headers, rows = frames
+    folder = tempfile.mkdtemp(prefix="demandgap-workbooks-")
+    for name, df in (("workbook_uploads", uploads), ("sheet_headers", headers), ("sheet_rows", rows)):
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_metadata_columns_and_mismatches(spark, sheet_folder):
+    meta = sorted(tuple(r) for r in metadata_columns(spark, sheet_folder).collect())
+    assert meta == sorted(
+        [(1, i, h) for i, h in enumerate(META)]
+        + [(2, i, h) for i, h in enumerate(META)]
+        + [(5, 0, "SITE"), (5, 1, "SITE.1"), (5, 2, "PRODUCT NEED")]
+    )
+    mismatches = sorted(tuple(r) for r in metadata_layout_mismatches(spark, sheet_folder).collect())
+    assert mismatches == [(1, "PRODUCT SERIES"), (5, "PRODUCT NEED"), (5, "SITE"), (5, "SITE.1")]
+    # Every comparable upload has a month column in at least one sheet.
+    assert require_month_columns(spark, sheet_folder).count() == 0
+
+
+def test_report_key_columns(spark, sheet_folder):
+    keys = sorted(tuple(r) for r in report_key_columns(spark, sheet_folder).where("upload_id = 1").collect())
+    # Upload 1's REQUEST lacks PRODUCT SERIES, so its series and forecast reports are absent.
+    assert keys == [
+        (1, "Resumo_Request_Product_Need", 1, "SITE"),
+        (1, "Resumo_Request_Product_Need", 2, "PRODUCT NEED"),
+        (1, "Step1_Comparativo_Need", 1, "SITE"),
+        (1, "Step1_Comparativo_Need", 2, "PRODUCT NEED"),
+    ]
