@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,19 +35,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints, stream state and written tables.
 
-    This is the folder named by ``spark.checkpoint.dir``, which on a cluster must be shared
-    storage every executor can reach. Only when the setting is absent (a local session, as in
-    tests) does the library create a fresh temporary folder and register it.
+    It is the folder named by ``spark.checkpoint.dir`` or, where only the SparkContext has one,
+    that folder; every executor must be able to reach it. A session that runs in one process on
+    this machine may leave it unset and gets a fresh temporary folder. On a cluster a missing
+    folder is an error, as the machines do not see each other's temporary folders.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="demandgap-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="demandgap-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
@@ -61,3 +62,13 @@ def pin(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Like ``pin``, but columnar: later steps read only the columns they need.
+    """
+    path = table_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,8 +19,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[*]", shuffle_partitions=8, app_name="demandgap-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="demandgap-tests-"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="demandgap-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
