@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandgap.llm.tables import id_and_text, read_table, slices
-from demandgap.llm.vocabulary import WordEncoder, vocabulary_path
+from demandgap.llm.vocabulary import vocabulary_path, word_encoder
 from demandgap.session import keep, table_path
 
 END_ID = 2
@@ -89,7 +89,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         segment = TaskContext.get().partitionId() << 32
         for batch in slices(batches):
             ids, n_ids = encoder.encode(batch["text"])

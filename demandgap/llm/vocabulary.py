@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,12 @@ class WordEncoder:
         return ids[at], np.diff(bounds)
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder, so that tasks that follow each other share the words they know."""
+    return WordEncoder(path)
+
+
 class RankEncoder:
     """Encodes texts with a byte-level vocabulary given as ranks; the ids equal the ranks."""
 
