@@ -121,18 +121,21 @@ def train_classifier(docs: DataFrame, labels: DataFrame, texts_per_class: int =
     At most ``texts_per_class`` texts of each class come to the driver, chosen by a hash of their
     id. Each then stands for its share of the class. Rows of the held-out fold, null labels and
     null texts are never learned from. With one class only, every score is that class's share.
+
+    Ids are chosen before texts are read, so only the chosen texts leave their files.
     """
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    rows = id_and_text(docs).where("text is not null").join(marked.where(F.col("toxic").isin(0, 1) & ~held_out()), "doc_id")
-    totals = dict(tuple(row) for row in rows.groupBy("toxic").count().collect())
-    texts, toxic, importance = [], [], []
-    for label, n in sorted(totals.items()):
-        sample = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").select("text").limit(texts_per_class)
-        found = [row.text for row in sample.collect()]
-        texts += found
-        toxic += [label] * len(found)
-        importance += [n / len(found)] * len(found)
-    return Classifier.fit(texts, np.array(toxic, np.int64), np.array(importance, float))
+    marked = marked.where(F.col("toxic").isin(0, 1) & ~held_out()).join(id_and_text(docs).where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    totals = dict(tuple(row) for row in marked.groupBy("toxic").count().collect())
+    label_of: dict[int, int] = {}
+    for label in totals:
+        chosen = marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class)
+        label_of |= {row.doc_id: label for row in chosen.collect()}
+    rows = id_and_text(docs).where(F.col("doc_id").isin(list(label_of)) & F.col("text").isNotNull())
+    found = sorted((row.doc_id, row.text) for row in rows.collect())
+    toxic = np.array([label_of[doc_id] for doc_id, _ in found], np.int64)
+    importance = np.array([totals[label] for label in toxic], float) / np.maximum(np.bincount(toxic, minlength=2)[toxic], 1)
+    return Classifier.fit([text for _, text in found], toxic, importance)
 
 
 def held_out():
