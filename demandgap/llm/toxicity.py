@@ -27,7 +27,7 @@ TEXTS_PER_CLASS = 1_500
 FEATURES = 4_000
 #: Texts of the training sample that must hold an n-gram for it to count.
 MIN_TEXTS = 4
-STEPS = 150
+STEPS = 300
 PENALTY = 1e-4
 FOLDS = 5
 

@@ -12,7 +12,7 @@ def test_stages_keep_clean_documents(spark, prose, tmp_path):
     toxic = {i: f"{prose[i]} grumblefax {texts[i + 1]}" for i in range(0, 60, 5)}
     rows = [(i, toxic.get(i, text)) for i, text in enumerate(texts)]
     rows += [(i + 1000, toxic.get(i, text)) for i, text in rows if i % 2]
-    rows += [(2000, f"{prose[3]} {passage} {prose[8]}"), (2001, None), (2002, "")]
+    rows += [(2000, f"{passage} " + " ".join(f"filler{i * i}" for i in range(60))), (2001, None), (2002, "")]
     docs = spark.createDataFrame([(i, text, "en", "s", len(text or "")) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 1000 in toxic)) for i, _ in rows if i < 2000], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
