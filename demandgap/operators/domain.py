@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from demandgap.constants import FILTER_DIMENSIONS, PLAN
 from demandgap.operators.cube import N_PLAN
-from demandgap.session import pin
-
-# A domain is broadcast to every task only when its measured size is under this bound;
-# beyond it each lookup is a shuffled join.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+from demandgap.session import keep
 
 
 def plan_domain(rows: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
@@ -48,30 +44,21 @@ def keep_cube_in_domain(cube: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS
     ``cube`` should be materialised: the domains are read from it, so the lines are read
     and shuffled once, and the lookups run over aggregated groups, never over the lines.
     """
-    flagged = with_domain_flags(cube, cube_domain(cube, dims), dims)
+    flagged = with_domain_flags(cube, keep(cube_domain(cube, dims), "plan-domain"), dims)
     return flagged.where(in_domain(dims)).select(*cube.columns)
 
 
-def _fits_broadcast(domain: DataFrame) -> bool:
-    stats = domain.agg(F.count("*").alias("n"), F.sum(F.octet_length("value")).alias("bytes")).first()
-    # Each value costs its bytes plus a fixed per-row overhead in a broadcast hash relation.
-    return (stats["bytes"] or 0) + 64 * stats["n"] <= MAX_BROADCAST_BYTES
-
-
 def with_domain_flags(rows: DataFrame, domain: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
     """Add ``_in_<dim>`` (true, or null when absent) for each dimension of each line.
 
-    ``domain`` is small next to ``rows`` and cheap to recompute (its source is materialised).
-    Its size is measured first; within the broadcast bound it is shipped to every task and
-    the rows are not shuffled, otherwise each lookup is a shuffled join.
+    ``domain`` should be a stored table: Spark then knows its size, and sends it to every task
+    if it is small or shuffles both sides if it is not.
     """
-    broadcast = _fits_broadcast(domain)
     flagged = rows
     for dim in dims:
         side = domain.where(F.col("dimension") == dim).select(
             F.col("value").alias(f"_v_{dim}"), F.lit(True).alias(f"_in_{dim}")
         )
-        side = F.broadcast(side) if broadcast else side
         flagged = flagged.join(side, F.col(dim) == F.col(f"_v_{dim}"), "left").drop(f"_v_{dim}")
     return flagged
 
@@ -86,10 +73,10 @@ def in_domain(dims: Sequence[str] = FILTER_DIMENSIONS):
 def restrict_rows_to_plan_domain(rows: DataFrame) -> DataFrame:
     """Every line whose four filter dimensions each occur in PLAN, all columns unchanged.
 
-    The domain is computed from the lines once and pinned, then the lines are read again
+    The domain is computed from the lines once and stored, then the lines are read again
     and tested against it.
     """
-    flagged = with_domain_flags(rows, pin(plan_domain(rows)))
+    flagged = with_domain_flags(rows, keep(plan_domain(rows), "plan-domain"))
     return flagged.where(in_domain()).select(*rows.columns)
 
 
@@ -107,5 +94,5 @@ def reject_reason(dims: Sequence[str] = FILTER_DIMENSIONS):
 
 def rows_outside_plan_domain(rows: DataFrame, id_col: str = "entry_id") -> DataFrame:
     """Lines the plan-domain rule drops, with the first failing column as the reason."""
-    flagged = with_domain_flags(rows, pin(plan_domain(rows)))
+    flagged = with_domain_flags(rows, keep(plan_domain(rows), "plan-domain"))
     return flagged.select(id_col, "scenario", reject_reason().alias("reason")).where(F.col("reason").isNotNull())

@@ -82,13 +82,12 @@ def text_normalised(text: Column) -> Column:
 
 
 def reader_normalised() -> Column:
-    """Normalised form of the reader's name: a date cell's label, or the name read as text.
+    """Normalised form of a header: a date cell's label, or the reader's name read as text.
 
     A blank header reads as ``Unnamed: <position>`` and a repeat as ``<text>.<k>``, and those
     names are what gets normalised, so a repeated ``jan/26`` shows ``jan/26.1``.
     """
-    is_date_name = F.col("header_date").isNotNull() & (F.col("repeat") == 0)
-    return F.when(is_date_name, month_label(F.col("header_date"))).otherwise(text_normalised(F.col("name")))
+    return F.when(F.col("header_date").isNotNull(), month_label(F.col("header_date"))).otherwise(text_normalised(F.col("name")))
 
 
 def first_month_positions(months: DataFrame) -> DataFrame:

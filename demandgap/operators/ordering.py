@@ -15,23 +15,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandgap.session import pin
+
 _POSITION_BITS = 33
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -> DataFrame:
     """Add a 1-based consecutive row number (int) following ``order``; ties must not occur."""
-    placed = (
+    placed = pin(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint(eager=True)
     )
     counts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     return (
-        placed.join(F.broadcast(offsets), "_part")
+        placed.join(offsets, "_part")
         .withColumn(name, (F.col("_offset") + position + 1).cast("int"))
         .drop("_part", "_mid", "_offset")
     )

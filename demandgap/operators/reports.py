@@ -175,7 +175,3 @@ def wide_report(groups: DataFrame, keys: Sequence[str], axis: Sequence[dt.date])
     """
     labels = [month_name(m) for m in axis]
     return ordered_rows(groups, keys, axis).orderBy(*wide_order(keys)).select(*keys, *labels, "TOTAL")
-
-
-def has_plan(cube: DataFrame) -> Column:
-    return F.col(N_PLAN) > 0

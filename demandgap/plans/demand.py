@@ -57,7 +57,7 @@ from demandgap.operators.reports import (
     total_rows,
     ROW_TOTAL,
 )
-from demandgap.session import pin
+from demandgap.session import keep
 from demandgap.sources.tables import demand_entries
 
 # Saved market views a planner reruns the site-and-need comparison with.
@@ -83,7 +83,7 @@ def kept_cube(lines: DataFrame, grain: Sequence[str], axis: Sequence[dt.date], s
     The domain is read from the unfiltered cube, so selections do not cascade into it. The
     selection tests only cube keys, so filtering groups equals filtering lines.
     """
-    cube = keep_cube_in_domain(pin(scenario_cube(lines, grain, axis)))
+    cube = keep_cube_in_domain(keep(scenario_cube(lines, grain, axis), "cube"))
     if selection:
         cube = cube.where(selection_condition(selection))
     return cube
@@ -248,14 +248,14 @@ def grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_groups_of(lines: DataFrame, axis: Sequence[dt.date]) -> dict[str, DataFrame]:
     """Groups of all four reports from one cube at the forecast-product grain.
 
-    The cube is the only aggregation over the lines; it is pinned with a reliable checkpoint,
+    The cube is the only aggregation over the lines; it is stored once,
     so the four reports, the domains and the totals read it instead of the lines.
     """
     cube = kept_cube(lines, grain_for(PRODUCT_KEYS, forecast=True), axis)
     return {spec.name: report_groups(cube, spec, len(axis)) for spec in ALL_SPECS}
 
 
-def _tagged(report: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tagged(report: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     filled = [F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in ALL_KEYS]
     return frame.select(F.lit(report).alias("report"), *filled, "month", "value")
 
@@ -264,7 +264,7 @@ def all_reports_of(lines: DataFrame) -> DataFrame:
     """The four reports in the long layout, tagged by report name, with null for absent keys."""
     axis = month_axis(lines)
     groups = report_groups_of(lines, axis)
-    parts = [_tagged(spec.name, long_report(groups[spec.name], spec.keys, axis), spec.keys) for spec in ALL_SPECS]
+    parts = [tagged(spec.name, long_report(groups[spec.name], spec.keys, axis), spec.keys) for spec in ALL_SPECS]
     return reduce(DataFrame.unionByName, parts)
 
 

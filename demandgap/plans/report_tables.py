@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from demandgap.constants import TOTAL_LABEL
 from demandgap.operators.cube import month_axis
 from demandgap.operators.reports import ALL_SPECS, long_report, wide_report
-from demandgap.plans.demand import all_reports_of, report_groups_of
+from demandgap.plans.demand import report_groups_of, tagged
 from demandgap.session import table_path
-from demandgap.sources.tables import demand_entries
+from demandgap.sources.tables import demand_entries, source_tag
 
 
 def compare_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four reports in one long result, tagged by report name; keys a report lacks are null."""
-    return all_reports_of(demand_entries(spark, data_dir))
+    """The four reports in one long result, tagged by report name; keys a report lacks are null.
+
+    Each is also written as its own table, which the result is read from.
+    """
+    out_dir = table_path(spark, "long-reports", source_tag(spark, data_dir, "demand_entries"))
+    paths = write_long_reports(demand_entries(spark, data_dir), out_dir)
+    return reduce(DataFrame.unionByName, [tagged(spec.name, spark.read.parquet(paths[spec.name]), spec.keys) for spec in ALL_SPECS])
 
 
 def write_long_reports(lines: DataFrame, out_dir: str) -> dict[str, str]:

@@ -16,11 +16,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandgap.constants import DIMENSIONS, FILTER_DIMENSIONS, HEADER_OF, PLAN, REQUEST
 from demandgap.functions.numbers import is_missing_marker, read_cell
 from demandgap.operators.cycle import META_KEYS, cycle_reports, kept_rows
-from demandgap.operators.joins import lookup_join
 from demandgap.operators.months import SHEET_KEYS, classified_headers, comparison_sheets, metadata_headers
 from demandgap.operators.sheets import (
     cell_at,
@@ -39,8 +39,8 @@ from demandgap.plans.headers import (
     invalid_upload_reasons,
     month_axes,
 )
-from demandgap.session import pin
-from demandgap.sources.tables import filter_choices, sheet_headers, sheet_rows, workbook_uploads
+from demandgap.session import keep, table_path
+from demandgap.sources.tables import filter_choices, sheet_headers, sheet_rows, source_tag, workbook_uploads
 
 ROW_KEYS = ("upload_id", "scenario", "row_no")
 
@@ -59,7 +59,7 @@ def scanned_rows(uploads: DataFrame, headers: DataFrame, rows: DataFrame, ids: D
     ids = comparable_uploads(uploads) if ids is None else ids
     data = rows.where(comparison_sheets()).join(ids, "upload_id", "left_semi")
     layouts = sheet_layouts(headers.where(comparison_sheets()).join(ids, "upload_id", "left_semi"))
-    return lookup_join(data, layouts, list(SHEET_KEYS), "left")
+    return data.join(layouts, list(SHEET_KEYS), "left")
 
 
 def scan_of(scanned: DataFrame) -> DataFrame:
@@ -173,17 +173,9 @@ def meta_layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def plan_columns(headers: DataFrame) -> DataFrame:
-    """Per upload, ``_plan_has_<dim>``: whether PLAN has a column headed exactly like the dimension."""
-    plan = headers.where(F.col("sheet") == PLAN)
-    return plan.groupBy("upload_id").agg(
-        *[F.max(F.col("header") == F.lit(HEADER_OF[d])).alias(f"_plan_has_{d}") for d in FILTER_DIMENSIONS]
-    )
-
-
 def cycle_lines(scanned: DataFrame, metas: DataFrame) -> DataFrame:
     """Comparison lines of scanned rows: dimensions, ``meta_keys``, month and qty."""
-    with_meta = lookup_join(scanned, metas, list(SHEET_KEYS), "left")
+    with_meta = scanned.join(metas, list(SHEET_KEYS), "left")
     meta_keys = F.transform(
         F.coalesce(F.col("meta_positions"), F.array().cast("array<int>")), lambda p: read_cell(cell_at(p))
     )
@@ -191,73 +183,97 @@ def cycle_lines(scanned: DataFrame, metas: DataFrame) -> DataFrame:
 
 
 def sheet_tables(uploads: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
-    """The small per-upload and per-sheet tables a comparison of uploads is driven by, each pinned.
+    """The small per-upload and per-sheet tables a comparison of uploads is driven by, each stored.
 
     ``events``: distinct uploads; ``headers``: classified PLAN and REQUEST headers of uploads
     having both sheets; ``accepted``: ids of uploads that can be compared; ``available``:
     (upload, report) pairs they can produce; ``axes``: each upload's sorted month axis;
     ``layouts``: per sheet, where its dimension and month columns are; ``metas``: per sheet,
     the positions of PLAN's metadata columns. All are bounded by the number of sheets and
-    their widths, never by the number of data rows, and are checkpointed once, so every later
+    their widths, never by the number of data rows, and are stored once, so every later
     step reads them instead of re-deriving them from the header cells.
     """
-    events = pin(distinct_uploads(uploads))
+    events = keep(distinct_uploads(uploads), "events")
     sheets = headers.where(comparison_sheets()).join(comparable_uploads(events), "upload_id", "left_semi")
-    classified = pin(classified_headers(sheets))
-    accepted = pin(accepted_uploads(events, classified))
+    classified = keep(classified_headers(sheets), "headers")
+    accepted = keep(accepted_uploads(events, classified), "accepted")
     in_accepted = classified.join(accepted, "upload_id", "left_semi")
     return {
         "events": events,
         "headers": classified,
         "accepted": accepted,
-        "available": pin(available_reports(events, classified)),
-        "axes": pin(
-            month_axes(events, classified).groupBy("upload_id").agg(F.array_sort(F.collect_list("month")).alias("axis"))
+        "available": keep(available_reports(events, classified), "available"),
+        "axes": keep(
+            month_axes(events, classified).groupBy("upload_id").agg(F.array_sort(F.collect_list("month")).alias("axis")), "axes"
         ),
-        "layouts": pin(sheet_layouts(in_accepted)),
-        "metas": pin(meta_layouts(in_accepted)),
-        "plan_columns": pin(plan_columns(in_accepted)),
+        "layouts": keep(sheet_layouts(in_accepted), "layouts"),
+        "metas": keep(meta_layouts(in_accepted), "metas"),
     }
 
 
 def accepted_rows(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """PLAN and REQUEST rows of accepted uploads with their sheet layout attached."""
     data = rows.where(comparison_sheets()).join(tables["accepted"], "upload_id", "left_semi")
-    return lookup_join(data, tables["layouts"], list(SHEET_KEYS), "left")
+    return data.join(tables["layouts"], list(SHEET_KEYS), "left")
 
 
 def compare_cycle_of(
     uploads: DataFrame, headers: DataFrame, rows: DataFrame, selections: DataFrame | None = None
 ) -> DataFrame:
-    """All reports of every comparable upload: ``upload_id, report, keys, month, value``.
+    """All reports of every comparable upload: ``upload_id, report, group, keys, month, value``.
 
     With ``selections`` (``upload_id, dimension, chosen``), each upload's saved filters also apply.
     """
     tables = sheet_tables(uploads, headers)
     lines = cycle_lines(accepted_rows(rows, tables), tables["metas"])
     dims = ["upload_id", F.col("sheet").alias("scenario"), "row_no", *dimension_cells(), META_KEYS, "months", "cells"]
-    kept = kept_rows(lines.select(*dims), tables["plan_columns"], selections)
+    kept = kept_rows(lines.select(*dims), selections)
     monthly = monthly_quantities(kept, ["upload_id", "scenario", *DIMENSIONS, META_KEYS])
     meta_counts = tables["metas"].where(F.col("sheet") == PLAN).select("upload_id", F.size("meta_positions").alias("n_meta"))
     return cycle_reports(monthly, tables["available"], tables["axes"], meta_counts)
 
 
+CYCLE_COLUMNS = ("upload_id", "report", "keys", "month", "value")
+
+
+def write_cycle(reports: DataFrame, out_dir: str) -> DataFrame:
+    """Write each report as a table of its own, its rows tagged by upload, and return all of them.
+
+    ``reports`` is ``compare_cycle_of``'s result. A rerun replaces the tables whole. Each is a
+    folder ``report=<name>`` under ``out_dir``.
+    """
+    reports.write.mode("overwrite").partitionBy("report").parquet(out_dir)
+    schema = StructType([*(field for field in reports.schema if field.name != "report"), reports.schema["report"]])
+    return reports.sparkSession.read.schema(schema).parquet(out_dir)
+
+
 def compare_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's four monthly reports of request against plan, every upload on its own."""
-    uploads, headers, rows = _inputs(spark, data_dir)
-    return compare_cycle_of(uploads, headers, rows)
+    out_dir = table_path(spark, "cycle", source_tag(spark, data_dir, "workbook_uploads"))
+    return write_cycle(compare_cycle_of(*_inputs(spark, data_dir)), out_dir).select(*CYCLE_COLUMNS)
 
 
 def compare_cycle_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's comparison rerun with the filter selections its user saved."""
     uploads, headers, rows = _inputs(spark, data_dir)
-    return compare_cycle_of(uploads, headers, rows, effective_selections(spark, data_dir))
+    return compare_cycle_of(uploads, headers, rows, effective_selections(spark, data_dir)).select(*CYCLE_COLUMNS)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return workbook_uploads(spark, data_dir), sheet_headers(spark, data_dir), sheet_rows(spark, data_dir)
+def write_current_versions(uploads: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the current-version table, one row per workbook name, up to date with ``uploads``.
+
+    The table is derived anew from all events and replaced whole, so a rerun, a repeated event or
+    an old version that arrives late leaves it as it was.
+    """
+    current_versions_of(uploads).write.mode("overwrite").parquet(out_dir)
+    return uploads.sparkSession.read.parquet(out_dir)
 
 
 def latest_workbook_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each workbook name, however late or often its events arrive."""
-    return current_versions_of(workbook_uploads(spark, data_dir))
+    out_dir = table_path(spark, "current-versions", source_tag(spark, data_dir, "workbook_uploads"))
+    return write_current_versions(workbook_uploads(spark, data_dir), out_dir)
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return workbook_uploads(spark, data_dir), sheet_headers(spark, data_dir), sheet_rows(spark, data_dir)

@@ -6,6 +6,8 @@ lazy DataFrames, so the filters and column selections of a query reach the Parqu
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,18 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer splits than cores.
-
-    A table written as a few large row groups scans as a few tasks, leaving the per-row
-    work that follows on a few cores; a round-robin repartition spreads it. At cluster scale
-    a scan yields far more splits than cores and the scan is returned unchanged, so the big
-    tables are never shuffled for this. Filters and column selections still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def demand_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long export: one quantity per scenario, line and month."""
     return read_table(spark, data_dir, "demand_entries")
@@ -42,7 +32,7 @@ def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One data row of one sheet, as the text of its cells by column position."""
-    return spread_thin_scan(read_table(spark, data_dir, "sheet_rows"))
+    return read_table(spark, data_dir, "sheet_rows")
 
 
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,25 +40,38 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "filter_choices")
 
 
-def stream_source_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Path a file stream reads a table from: its folder, or a pattern matching it when it is one file.
+def _files(spark: SparkSession, path: str) -> tuple[bool, list]:
+    """Whether ``path`` is a folder, and the status of each data file of the table there."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = [file for file in fs.listStatus(jvm_path) if not file.getPath().getName().startswith(("_", "."))]
+    return fs.getFileStatus(jvm_path).isDirectory(), files
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
-    A streaming file source lists the files under a folder; a table stored as a single file
-    is matched by a glob instead, which the source accepts.
+
+def source_tag(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Names a table for what is kept about it between runs: its path and its oldest file.
+
+    New files leave the tag as it is, so a rerun goes on from what it has; a table that was
+    rewritten at the same path gets another tag and starts anew.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
-        return path
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
-
-
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A table read as a stream of its files, with the schema of the stored table."""
-    schema = read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_source_path(spark, data_dir, name))
-    )
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in _files(spark, path)[1]), default=())
+    return hashlib.sha256(repr((path, oldest)).encode()).hexdigest()[:16]
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of its files, with the schema of the stored table.
+
+    A batch takes all files that have arrived unless ``max_files_per_trigger`` is given. A table
+    stored as one file is matched by a pattern, as a streaming source lists the files of a folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path if _files(spark, path)[0] else f"{data_dir.rstrip('/')}/{name}*.parquet")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandgap.plans.ingest import INGEST_COLUMNS, ingest_new_uploads, ingest_paths
+from demandgap.plans.ingest import ingest_new_uploads, read_ingested
 from demandgap.sources.tables import read_stream, sheet_headers, sheet_rows
 from demandgap.streaming.need_variance import stream_output_dir
 
@@ -30,8 +30,8 @@ def start_ingest_stream(events: DataFrame, headers: DataFrame, rows: DataFrame,
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every upload event that has arrived, then return the long demand table written."""
-    out_dir = stream_output_dir(spark, "ingest", data_dir)
+    out_dir = stream_output_dir(spark, "ingest", data_dir, "workbook_uploads")
     events = read_stream(spark, data_dir, "workbook_uploads")
     query = start_ingest_stream(events, sheet_headers(spark, data_dir), sheet_rows(spark, data_dir), out_dir)
     query.awaitTermination()
-    return spark.read.parquet(ingest_paths(out_dir)["demand"]).select(*INGEST_COLUMNS)
+    return read_ingested(spark, out_dir, "demand")

@@ -14,8 +14,6 @@ patched: only the result after all lines have arrived is fixed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from demandgap.operators.cube import month_start
 from demandgap.operators.reports import NEED_SPEC
 from demandgap.plans.demand import report_of
 from demandgap.session import table_path
-from demandgap.sources.tables import read_stream
+from demandgap.sources.tables import read_stream, source_tag
 
 # The grain lines are folded to: every column the report or the domain rule reads.
 STREAM_GRAIN = ("scenario", *dict.fromkeys((*NEED_KEYS, *FILTER_DIMENSIONS)), "month")
@@ -42,6 +40,8 @@ def folded_lines(lines: DataFrame) -> DataFrame:
 def start_need_variance_stream(lines: DataFrame, out_dir: str, available_now: bool = True):
     """Start folding a stream of export lines into ``<out_dir>/folded``; returns the running query.
 
+    Each batch then brings the report in ``<out_dir>/report`` up to date.
+
     ``available_now`` processes what has arrived and stops; otherwise the query keeps running
     and picks up new files as they land.
     """
@@ -49,6 +49,7 @@ def start_need_variance_stream(lines: DataFrame, out_dir: str, available_now: bo
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(folded_path)
+        need_variance_from_folded(batch.sparkSession, out_dir).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/report")
 
     writer = (
         folded_lines(lines)
@@ -66,15 +67,14 @@ def need_variance_from_folded(spark: SparkSession, out_dir: str) -> DataFrame:
     return report_of(folded, NEED_SPEC)
 
 
-def stream_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Folder of one streaming job over one source folder, under the shared output root."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return table_path(spark, "streams", f"{job}-{tag}")
+def stream_output_dir(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
+    """Folder of one streaming job over one source table, under the shared output root."""
+    return table_path(spark, "streams", f"{job}-{source_tag(spark, data_dir, name)}")
 
 
 def stream_need_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream over every export line that has arrived, then report from its state."""
-    out_dir = stream_output_dir(spark, "need_variance", data_dir)
+    """Run the stream over every export line that has arrived; returns the report table it keeps."""
+    out_dir = stream_output_dir(spark, "need_variance", data_dir, "demand_entries")
     query = start_need_variance_stream(read_stream(spark, data_dir, "demand_entries"), out_dir)
     query.awaitTermination()
-    return need_variance_from_folded(spark, out_dir)
+    return spark.read.parquet(f"{out_dir}/report")

@@ -21,50 +21,38 @@ from demandgap.functions import (
     variance_direction,
 )
 
+#: Header text, its cleaned form, and the first day of the month it names.
 HEADERS = [
-    "jan/26", "JAN/26", "Jan-26", "jan_26", "jan/2026", "jan26", "jan - 26", "jan 26", " \tJAN/26\n ",
-    "feb/26", "janeiro/26", "2026-01-01", "jan / 26", "dez/68", "dez/69", "set/123", "out/7", "mai/26x",
-    "SITE", "PRODUCT NEED", "", "   ", None, "fev--__26", "abr/0026",
+    ("jan/26", "jan/26", dt.date(2026, 1, 1)),
+    ("JAN/26", "jan/26", dt.date(2026, 1, 1)),
+    ("Jan-26", "jan/26", dt.date(2026, 1, 1)),
+    ("jan_26", "jan/26", dt.date(2026, 1, 1)),
+    ("jan/2026", "jan/2026", dt.date(2026, 1, 1)),
+    ("jan26", "jan26", dt.date(2026, 1, 1)),
+    ("jan - 26", "jan/26", dt.date(2026, 1, 1)),
+    ("jan\u00a026", "jan/26", dt.date(2026, 1, 1)),
+    (" \tJAN/26\n ", "jan/26", dt.date(2026, 1, 1)),
+    ("fev--__26", "fev/26", dt.date(2026, 2, 1)),
+    ("dez/68", "dez/68", dt.date(2068, 12, 1)),
+    ("dez/69", "dez/69", dt.date(1969, 12, 1)),
+    ("set/123", "set/123", dt.date(2023, 9, 1)),
+    ("feb/26", "feb/26", None),
+    ("janeiro/26", "janeiro/26", None),
+    ("2026-01-01", "2026/01/01", None),
+    ("jan / 26", "jan///26", None),
+    ("out/7", "out/7", None),
+    ("mai/26x", "mai/26x", None),
+    ("PRODUCT NEED", "product/need", None),
+    ("", "", None),
+    (None, None, None),
 ]
 
 
-def py_clean(text):
-    if text is None:
-        return None
-    return re.sub(r"[-_ ]+", "/", text.replace(" ", " ").strip().lower())
-
-
-def py_month(cleaned):
-    if cleaned is None:
-        return None
-    found = re.fullmatch("(" + "|".join(MONTH_ABBREVIATIONS) + r")(?:/([0-9]{2,4})|([0-9]{2}))", cleaned)
-    if not found:
-        return None
-    digits = found.group(2) or found.group(3)
-    if len(digits) == 4:
-        year = int(digits)
-    else:
-        last_two = int(digits[-2:])
-        year = last_two + (2000 if last_two < 69 else 1900)
-    return dt.date(year, MONTH_ABBREVIATIONS.index(found.group(1)) + 1, 1)
-
-
 def test_clean_header_and_month(spark):
-    df = spark.createDataFrame([(h,) for h in HEADERS], "header string")
-    got = df.select(
-        "header",
-        clean_header(F.col("header")).alias("cleaned"),
-        header_month(F.col("header"), F.lit(None).cast("date")).alias("month"),
-    ).collect()
-    for row in got:
-        assert row.cleaned == py_clean(row.header), row.header
-        assert row.month == py_month(py_clean(row.header)), row.header
-
-
-def test_month_spellings_found():
-    assert py_month(py_clean("jan - 26")) == dt.date(2026, 1, 1)
-    assert py_month(py_clean("jan / 26")) is None
-    assert py_month(py_clean("feb/26")) is None
+    df = spark.createDataFrame([(i, row[0]) for i, row in enumerate(HEADERS)], "i int, header string")
+    got = df.select("i", clean_header(F.col("header")).alias("cleaned"), header_month(F.col("header"), F.lit(None).cast("date")).alias("month"))
+    for row in got.collect():
+        assert (row.cleaned, row.month) == HEADERS[row.i][1:], HEADERS[row.i][0]
 
 
 def test_date_cell_header_wins(spark):

@@ -13,7 +13,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from demandgap.plans.demand import need_variance
-from demandgap.plans.ingest import INGEST_COLUMNS, ingest_paths, ingest_workbooks
+from demandgap.plans.ingest import ingest_of, ingest_new_uploads, read_ingested, write_ingested
 from demandgap.sources.tables import read_stream, sheet_headers, sheet_rows
 from demandgap.streaming.ingest import start_ingest_stream
 from demandgap.streaming.need_variance import need_variance_from_folded, start_need_variance_stream
@@ -59,7 +59,21 @@ def test_ingest_stream_with_repeated_and_late_events(spark, data_root):
     start_ingest_stream(first, headers, rows, out).awaitTermination()
     again = read_stream(spark, src, "workbook_uploads", max_files_per_trigger=2)
     start_ingest_stream(again, headers, rows, out).awaitTermination()
-    streamed = spark.read.parquet(ingest_paths(out)["demand"]).select(*INGEST_COLUMNS).toPandas()
-    batch = ingest_workbooks(spark, source).toPandas()
+    streamed = read_ingested(spark, out, "demand").toPandas()
+    batch = ingest_of(events, headers, rows).toPandas()
     assert len(batch) > 0
     assert differences(streamed, batch) == []
+
+
+def test_ingestion_goes_on_after_a_stop(spark, data_root):
+    """A run stopped before its batch was complete leaves files behind; a rerun must ignore them."""
+    source = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="demandgap-ingest-"), "out")
+    events = spark.read.parquet(os.path.join(source, "workbook_uploads.parquet"))
+    headers, rows = sheet_headers(spark, source), sheet_rows(spark, source)
+    ingest_new_uploads(events.where("upload_id % 2 = 0"), headers, rows, out)
+    whole = ingest_of(events, headers, rows)
+    whole.where("upload_id % 2 = 1").sample(0.5, seed=1).write.parquet(f"{out}/demand/batch=stopped")
+    for _ in range(2):
+        write_ingested(spark, source, out)
+        assert differences(read_ingested(spark, out, "demand").toPandas(), whole.toPandas()) == []

@@ -42,7 +42,7 @@ from demandgap.plans.headers import (
     require_month_columns,
 )
 from demandgap.plans.ingest import archive_of, current_ingested_of, header_rows, ingest_of
-from tests.test_functions import py_clean, py_month, py_quantity
+from tests.test_functions import py_quantity
 
 UPLOAD_SCHEMA = (
     "upload_id bigint, workbook_name string, site_code string, uploaded_by string, uploaded_at timestamp, "
@@ -68,6 +68,19 @@ UPLOADS = [
 META = ["SITE", "PRODUCT NEED", "PRODUCT SERIES", "PRODUCT BRAND", "PRODUCT MARKET", "DEMAND TYPE", "PRODUCT"]
 
 
+#: The months that header texts below name; the others name none.
+MONTHS_OF_HEADERS = {
+    "jan/26": dt.date(2026, 1, 1),
+    "JAN-2026": dt.date(2026, 1, 1),
+    "jan26": dt.date(2026, 1, 1),
+    "fev/26": dt.date(2026, 2, 1),
+    "mar/2026": dt.date(2026, 3, 1),
+    "abr/26": dt.date(2026, 4, 1),
+    "jul/25": dt.date(2025, 7, 1),
+    "ago/25": dt.date(2025, 8, 1),
+}
+
+
 def _sheet(upload_id, sheet, headers):
     out = []
     for position, header in enumerate(headers):
@@ -133,7 +146,7 @@ def _layout(upload_id, sheet):
         key = ("date", header_date) if header_date is not None else ("text", header if header is not None else f"Unnamed: {position}")
         repeat = key in seen
         seen.add(key)
-        month = dt.date(header_date.year, header_date.month, 1) if header_date is not None else py_month(py_clean(header))
+        month = dt.date(header_date.year, header_date.month, 1) if header_date is not None else MONTHS_OF_HEADERS.get(header)
         if month is not None and not repeat:
             month_cols.append((position, month))
     return dims, month_cols
