@@ -71,6 +71,35 @@ def test_license_notices_are_found_reworded_and_repeated(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    gpl = "This work is licensed under the GNU General Public License, version"
+    cases = {
+        "Released under the BSD License": ["BSD"],
+        "Released under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        f"{gpl} 2. 3 people wrote it": ["GPL-2.0"],
+        f"{gpl} 2 or version 3": ["GPL-2.0", "GPL-3.0"],
+        gpl.replace("General", "Lesser General") + " 2.1": ["LGPL-2.1"],
+        gpl.replace("General", "Affero General") + " 3": ["AGPL-3.0"],
+        f"{gpl} 9": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: sorted(x.name for x in r.licenses) for r in licenses.find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_full_license_texts_are_found_by_name(spark):
+    full = {name: text for name, text in licenses.TEMPLATES.items() if name.endswith("-full")}
+    affero = full["GPL-3.0-full"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    texts = [*full.values(), f"Made-up start. {full['MIT-full']}\n{full['MIT-full']}", affero]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.find_licenses(docs, full).collect()
+    found = {r.doc_id: [(x.name, x.coverage) for x in r.licenses] for r in rows}
+    assert [found[i] for i in range(len(texts))] == [*([(name, 1.0)] for name in full), [("MIT-full", 1.0)] * 2, []]
+
+
 def test_recovered_differences_equal_set_differences():
     chance = np.random.default_rng(1)
     digests = chance.integers(1, 2**63, 3000).astype(np.uint64)
