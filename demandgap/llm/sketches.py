@@ -5,6 +5,9 @@ passage is added to three cells, and a cell holds a count, the digests combined
 and a check value. Subtracting one table from another leaves only the passages that differ. Cells
 with a single passage give its digest away; taking it out of its other cells frees more. If some
 cells stay locked, the tables were too small for the difference, and larger ones are tried.
+
+A published fingerprint is large enough to give away all of its own passages. So any two of them
+can be compared, however much the texts differ and whatever their lengths.
 """
 
 from __future__ import annotations
@@ -23,11 +26,15 @@ from pyspark.sql import functions as F
 
 from demandgap.llm.tables import id_and_text, read_table, slices
 
-#: Cells of a published fingerprint; a multiple of the number of cells a passage is added to.
+#: Cells of the smallest fingerprint; a multiple of the number of cells a passage is added to.
 CELLS = 15
 HASHES = 3
 #: How much larger the tables are after a failure.
 GROWTH = 4
+#: Published fingerprints have one of a series of sizes, each larger than the last by this factor,
+#: and at least so many cells for each passage.
+SIZE_STEP = 1.2
+CELLS_PER_PASSAGE = 1.3
 #: Passages are sentences or lines; longer ones are cut.
 PASSAGE = re.compile(r"[^.!?\n]{1,300}[.!?\n]*|[.!?\n]+")
 
@@ -92,6 +99,16 @@ class Tables:
         return [base64.b64encode(b"".join(x.tobytes() for x in rows)).decode() for rows in zip(*arrays)]
 
 
+    @classmethod
+    def read(cls, text: str) -> Tables:
+        """The table that ``text`` wrote."""
+        data = base64.b64decode(text)
+        table = cls(0, len(data) // 20)
+        table.count = np.frombuffer(data, "<i4", table.cells).astype(np.int32)
+        table.digest, table.check = np.frombuffer(data, "<u8", offset=4 * table.cells).astype(np.uint64).reshape(2, -1)
+        return table
+
+
 def _tables(digests: list[np.ndarray], cells: int) -> Tables:
     tables = Tables(len(digests), cells)
     if digests:
@@ -99,6 +116,35 @@ def _tables(digests: list[np.ndarray], cells: int) -> Tables:
     return tables
 
 
+def fingerprints(digests: list[np.ndarray], cells: int = CELLS) -> list[str]:
+    """A table for each passage list, of the first size from ``cells`` on that gives all passages away."""
+    found, rest = [""] * len(digests), np.arange(len(digests))
+    lengths = np.array(list(map(len, digests)), np.int64)
+    while len(rest):
+        fits = lengths[rest] * CELLS_PER_PASSAGE <= cells
+        tried = rest[fits]
+        if len(tried):
+            tables = _tables([digests[i] for i in tried], cells)
+            texts = tables.text()
+            complete = tables.peel()[3]
+            for i in np.flatnonzero(complete):
+                found[tried[i]] = texts[i]
+            rest = np.r_[rest[~fits], tried[~complete]]
+        cells = HASHES * (int(cells * SIZE_STEP) // HASHES + 1)
+    return found
+
+
+def compare_fingerprints(left: str, right: str) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the passages that only the left and only the right of two published fingerprints has."""
+    one, other = Tables.read(left), Tables.read(right)
+    if one.cells == other.cells:
+        _, digests, signs, complete = one.minus(other).peel()
+        if complete[0]:
+            return np.sort(digests[signs == 1]), np.sort(digests[signs == -1])
+    own, others = one.peel()[1], other.peel()[1]
+    return np.setdiff1d(own, others), np.setdiff1d(others, own)
+
+
 def differences(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of passage lists, how many digests only the left and only the right has."""
     only, rest = np.zeros((2, len(left)), np.int64), np.arange(len(left))
@@ -154,7 +200,8 @@ def compare_edited(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     The edited text has its last half replaced by the start of the next document's, in descending
     ``doc_id`` order; the last document is followed by the first. ``near_edited`` and ``near_next``
     are the shares of passages in common with the edited text and with the next document. A null
-    text is empty, two empty texts are alike, and equal texts have equal fingerprints. Rows that
+    text is empty, two empty texts are alike, and equal texts have equal fingerprints, which
+    ``compare_fingerprints`` reads. Rows that
     repeat a ``doc_id`` follow each other in order of text, rows without one come last, and an
     empty table gives no rows.
     """
@@ -180,8 +227,8 @@ def compare_edited(docs: DataFrame, cells: int = CELLS) -> DataFrame:
                 "doc_id": pa.array(ids, pa.int64()),
                 "n_chars": pa.array(map(len, texts), pa.int64()),
                 "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
-                "fingerprint": _tables(own, cells).text(),
-                "edited_fingerprint": _tables(changed, cells).text(),
+                "fingerprint": fingerprints(own, cells),
+                "edited_fingerprint": fingerprints(changed, cells),
                 "near_edited": likeness(own, changed),
                 "near_next": likeness(own, after),
             }

@@ -113,6 +113,23 @@ def test_recovered_differences_equal_set_differences():
     assert only_right.tolist() == [len(np.setdiff1d(b, a)) for a, b in zip(left, right)]
 
 
+def test_published_fingerprints_tell_all_differences(spark):
+    """Made-up texts of up to 900 sentences, nearly all of them different in the next text."""
+    texts = [" ".join(f"Sentence {i * n % 1009} of some." for i in range(n)) for n in (0, 1, 12, 40, 41, 300, 900)]
+    rows = sketches.compare_edited(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    prints = {row.doc_id: row.fingerprint for row in rows}
+    for i, left in enumerate(texts):
+        for j, right in enumerate(texts):
+            own, other = sketches.passages(left), sketches.passages(right)
+            only_left, only_right = sketches.compare_fingerprints(prints[i], prints[j])
+            assert only_left.tolist() == np.setdiff1d(own, other).tolist()
+            assert only_right.tolist() == np.setdiff1d(other, own).tolist()
+    for row in rows:
+        only_left, only_right = sketches.compare_fingerprints(row.fingerprint, row.edited_fingerprint)
+        either = len(sketches.passages(texts[row.doc_id])) + len(only_right)
+        assert row.near_edited == ((either - len(only_left) - len(only_right)) / either if either else 1)
+
+
 def test_fingerprints_of_edited_texts(docs, no_docs):
     rows = sorted((-row.doc_id, row.text or "") for row in docs.collect())
     expected = []
