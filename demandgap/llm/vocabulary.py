@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words a task remembers before it starts again with an empty memory.
 REMEMBERED_WORDS = 1_000_000
-#: A run of this many characters without white space is left to the tokenizer made for such runs.
-LONG_RUN = re.compile(r"\S{20000}")
+#: A run of this many characters without white space, or of white space alone, is left to the
+#: tokenizer made for such runs. The separators \x1c to \x1f are white space to Python only.
+LONG_RUN = re.compile(r"[\S\x1c-\x1f]{20000}|\s{20000}")
 #: Commas and full stops between a letter and a space are a word of their own to any tokenizer
 #: that splits letters from marks. Setting them apart leaves fewer distinct words.
 MARKS_AFTER_WORD = {"pattern": r"(\pL)([.,]+)( |$)", "replacement": r"\1 \2\3"}

@@ -30,6 +30,12 @@ def test_encoders_equal_the_tokenizers(prose):
         assert ranks.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_is_encoded():
+    ranks, plain = RankEncoder(vocabulary_path(packing.RANKS), vocabulary_path(packing.TOKENIZER)), load_tokenizer(vocabulary_path(packing.TOKENIZER))
+    for text in ("a" + " " * 1_500_000 + "b", "a" + "\n \t" * 500_000):
+        assert ranks.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 255, 256, 257, 3000])
 def test_boundaries_round_trip(n):
     values = np.cumsum(np.random.default_rng(n).integers(0, 900, n))
