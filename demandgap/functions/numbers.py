@@ -24,10 +24,10 @@ def read_cell(cell: Column) -> Column:
 def coerce_quantity(cell: Column) -> Column:
     """Number a cell denotes, or null for blanks, markers, non-numbers and infinities.
 
-    The text is checked against ``NUMBER_PATTERN`` before casting, because a bare
-    ``try_cast`` also accepts forms such as ``1d``, ``NaN`` or ``inf``.
+    The text is checked against ``NUMBER_PATTERN`` as well, because ``try_cast`` also accepts forms
+    such as ``1d``, ``NaN`` or ``inf``. White space around a number does not matter to either.
     """
-    stripped = F.regexp_replace(cell, r"^\s+|\s+$", "")
-    value = stripped.try_cast("double")
-    finite = (value != F.lit(float("inf"))) & (value != F.lit(float("-inf")))
-    return F.when(cell.rlike(NUMBER_PATTERN) & finite, value)
+    # Inside array functions Spark evaluates a repeated expression anew each time, so the number is
+    # read once into an array and tested there.
+    number = F.array(F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double")))
+    return F.get(F.filter(number, lambda value: F.abs(value) < float("inf")), 0)

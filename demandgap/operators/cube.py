@@ -1,11 +1,10 @@
-"""The scenario cube: PLAN and REQUEST quantities side by side per group, one column pair per month.
-
-Every report compares sums, so the data is aggregated once, at the finest grain a report
-needs, before anything else happens. The aggregate is a single hash aggregation with a
-map-side partial step: each task pre-sums its rows, so a hot key (one site holding a large
-share of all lines) costs one shuffled row per task instead of all of its lines. Filters,
-the plan-domain rule and coarser reports then work on the cube, which is far smaller than
-the lines it summarises.
+"""Monthly sums and the scenario cube: PLAN and REQUEST quantities side by side per group.
+
+Every report compares sums, so the lines are summed once, by month and the finest keys a report
+needs, before anything else happens. That is a single hash aggregation with a map-side partial step:
+each task pre-sums its rows, so a hot key (one site holding a large share of all lines) costs one
+shuffled row per task and month instead of all of its lines. The month axis, filters, the plan-domain
+rule and the reports then work on the sums, which are far fewer than the lines.
 """
 
 from __future__ import annotations
@@ -27,14 +26,28 @@ def month_start(month: Column) -> Column:
     return F.trunc(month, "month")
 
 
-def month_axis(rows: DataFrame, month_col: str = "month") -> list[dt.date]:
-    """Sorted distinct months of the rows, any scenario, before filtering.
+def monthly_sums(rows: DataFrame, grain: Sequence[str], qty_col: str = "qty") -> DataFrame:
+    """Rows summed per grain group and month: ``month``, ``plan``, ``request``, ``n_plan``, ``n_request``.
+
+    A null key is a value of its own. A sum is null when the side has no row, or only null
+    quantities; the counts are the rows of each side.
+    """
+    plan, request = (F.col("scenario") == side for side in (PLAN, REQUEST))
+    return rows.groupBy(*grain, month_start(F.col("month")).alias("month")).agg(
+        F.sum(F.when(plan, F.col(qty_col))).alias("plan"),
+        F.sum(F.when(request, F.col(qty_col))).alias("request"),
+        F.count_if(plan).alias(N_PLAN),
+        F.count_if(request).alias(N_REQUEST),
+    )
+
+
+def month_axis(sums: DataFrame) -> list[dt.date]:
+    """Sorted distinct months of monthly sums, any scenario, before filtering.
 
     The axis is bounded by the calendar, not by the data volume, so it is brought to the
-    driver: it decides the columns of a wide report. Only the month column is read.
+    driver: it decides the columns of a wide report.
     """
-    months = rows.select(month_start(F.col(month_col)).alias("m")).where(F.col("m").isNotNull()).distinct()
-    return sorted(r["m"] for r in months.collect())
+    return sorted(row.month for row in sums.where("month is not null").select("month").distinct().collect())
 
 
 def plan_col(i: int) -> str:
@@ -45,33 +58,16 @@ def request_col(i: int) -> str:
     return f"request_{i}"
 
 
-def scenario_cube(rows: DataFrame, grain: Sequence[str], axis: Sequence[dt.date], qty_col: str = "qty") -> DataFrame:
-    """PLAN and REQUEST rows summed per grain group.
+def scenario_cube(sums: DataFrame, keys: Sequence[str], axis: Sequence[dt.date]) -> DataFrame:
+    """Monthly sums added up per group of ``keys``, one column pair for each axis month.
 
-    Columns: the grain keys (nulls kept as their own group), ``n_plan`` and ``n_request`` (row
-    counts per side), and ``plan_<i>`` / ``request_<i>`` for the i-th axis month. A sum is null
-    when the side has no row, or only null quantities, in that month.
+    Columns: the keys (nulls kept as their own group), ``n_plan`` and ``n_request`` (row counts per
+    side), and ``plan_<i>`` / ``request_<i>`` for the i-th axis month.
     """
-    scenario = F.col("scenario")
-    base = rows.where(scenario.isin(PLAN, REQUEST)).select(
-        *[F.col(k) for k in grain],
-        month_start(F.col("month")).alias("_month"),
-        F.when(scenario == PLAN, F.col(qty_col)).alias("_plan"),
-        F.when(scenario == REQUEST, F.col(qty_col)).alias("_request"),
-        (scenario == PLAN).alias("_is_plan"),
-    )
-    aggs = [
-        F.count_if(F.col("_is_plan")).alias(N_PLAN),
-        F.count_if(~F.col("_is_plan")).alias(N_REQUEST),
+    counts = [F.sum(name).alias(name) for name in (N_PLAN, N_REQUEST)]
+    sides = [
+        F.expr(f"sum(if(month = date'{month}', {side}, null)) as {name(i)}")
+        for i, month in enumerate(axis)
+        for side, name in (("plan", plan_col), ("request", request_col))
     ]
-    for i, month in enumerate(axis):
-        in_month = F.col("_month") == F.lit(month)
-        aggs.append(F.sum(F.when(in_month, F.col("_plan"))).alias(plan_col(i)))
-        aggs.append(F.sum(F.when(in_month, F.col("_request"))).alias(request_col(i)))
-    return base.groupBy(*grain).agg(*aggs)
-
-
-def regroup(cube: DataFrame, keys: Sequence[str], n_months: int) -> DataFrame:
-    """Roll a cube up to coarser keys by adding its counts and sums."""
-    measures = [N_PLAN, N_REQUEST] + [c for i in range(n_months) for c in (plan_col(i), request_col(i))]
-    return cube.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+    return sums.groupBy(*keys).agg(*counts, *sides)

@@ -32,20 +32,18 @@ def plan_domain(rows: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> Dat
     )
 
 
-def cube_domain(cube: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
-    """PLAN values of each dimension (``dimension``, ``value``), read from a scenario cube keyed by them."""
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims])
-    return cube.where(F.col(N_PLAN) > 0).select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
-
-
-def keep_cube_in_domain(cube: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
-    """Cube groups whose dimension values all occur in PLAN.
+def sums_in_domain(sums: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
+    """Monthly sums whose dimension values all occur in PLAN.
 
-    ``cube`` should be materialised: the domains are read from it, so the lines are read
-    and shuffled once, and the lookups run over aggregated groups, never over the lines.
+    ``sums`` should be a stored table: the domain is read from it, so the lines are read and
+    shuffled once, and the lookups run over sums, never over the lines.
     """
-    flagged = with_domain_flags(cube, keep(cube_domain(cube, dims), "plan-domain"), dims)
-    return flagged.where(in_domain(dims)).select(*cube.columns)
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims])
+    planned = sums.where(F.col(N_PLAN) > 0).select(F.inline(pairs)).where(F.col("value").isNotNull())
+    domain, kept = keep(planned.distinct(), "plan-domain"), sums
+    for dim in dims:
+        kept = kept.join(domain.where(F.col("dimension") == dim).select(F.col("value").alias(dim)), dim, "left_semi")
+    return kept.select(*sums.columns)
 
 
 def with_domain_flags(rows: DataFrame, domain: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:

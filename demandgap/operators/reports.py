@@ -1,12 +1,12 @@
-"""Monthly reports built from a scenario cube: group rows, row totals and the grand-total row.
+"""Monthly reports built from monthly sums: group rows, row totals and the grand-total row.
 
 A report is long: one row per group and axis month, one row per group with month null
 holding its row total, then the ``TOTAL GERAL`` rows (every key column set to that label),
 one per axis month plus one for the overall total. The wide layout users read (months as
 columns) is produced from the same groups by ``wide_report``.
 
-Every step here works on aggregated groups, never on lines: the lines were summed once into
-the cube, so the shuffles below move at most one row per group.
+Every step here works on aggregated groups, never on lines: the lines were summed once by month,
+so the shuffles below move at most one row per group.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from demandgap.constants import (
     SERIES_REPORT,
     TOTAL_LABEL,
 )
-from demandgap.operators.cube import N_PLAN, N_REQUEST, plan_col, regroup, request_col
+from demandgap.operators.cube import N_REQUEST, plan_col, request_col, scenario_cube
 
 DELTA = "delta"
 REQUEST_ONLY = "request"
@@ -77,24 +77,22 @@ def zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
-def report_groups(cube: DataFrame, spec: ReportSpec, n_months: int, demand_type_col: str = DEMAND_TYPE) -> DataFrame:
+def report_groups(sums: DataFrame, spec: ReportSpec, axis: Sequence[dt.date], demand_type_col: str = DEMAND_TYPE) -> DataFrame:
     """One row per report group: raw keys (nulls kept), ``v_<i>`` per axis month and ``v_total``.
 
-    ``cube`` holds kept lines summed at a grain that contains the report keys. A delta report
-    is REQUEST minus PLAN with each side summed first and an absent side counting 0; the
+    ``sums`` holds kept lines summed by month at a grain that contains the report keys. A delta
+    report is REQUEST minus PLAN with each side summed first and an absent side counting 0; the
     request report keeps only groups with a REQUEST line and shows REQUEST alone.
     """
-    source = cube.where(F.col(demand_type_col) == FORECAST) if spec.forecast_only else cube
-    groups = regroup(source, spec.keys, n_months)
+    source = sums.where(F.col(demand_type_col) == FORECAST) if spec.forecast_only else sums
+    groups, months = scenario_cube(source, spec.keys, axis), range(len(axis))
     if spec.measure == REQUEST_ONLY:
         groups = groups.where(F.col(N_REQUEST) > 0)
-        values = [zero(F.col(request_col(i))) for i in range(n_months)]
+        values = [zero(F.col(request_col(i))) for i in months]
     else:
-        values = [zero(F.col(request_col(i))) - zero(F.col(plan_col(i))) for i in range(n_months)]
+        values = [zero(F.col(request_col(i))) - zero(F.col(plan_col(i))) for i in months]
     named = [v.alias(value_col(i)) for i, v in enumerate(values)]
-    return groups.select(*spec.keys, *named).withColumn(
-        ROW_TOTAL, _signed_sum([F.col(value_col(i)) for i in range(n_months)])
-    )
+    return groups.select(*spec.keys, *named).withColumn(ROW_TOTAL, _signed_sum([F.col(value_col(i)) for i in months]))
 
 
 def month_entries(axis: Sequence[dt.date]) -> Column:

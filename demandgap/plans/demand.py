@@ -1,9 +1,8 @@
 """The comparison over the long export table ``demand_entries``.
 
-Every report sums the export once into a scenario cube: one row per group at the finest
-grain the report needs, with PLAN and REQUEST sums per axis month. The plan-domain rule,
-user selections and coarser reports then work on that cube, so the lines are read and
-shuffled once per job however many reports are built from them.
+Every report sums the export once, by month and the finest keys the report needs, and stores the
+sums. The month axis, the plan-domain rule, user selections and coarser reports are then read from
+those, so the lines are read and shuffled once per job however many reports are built from them.
 
 Each public function taking ``(spark, data_dir)`` reads the export from ``data_dir`` and
 returns one result; the ``*_of`` functions take a DataFrame of export lines instead.
@@ -31,12 +30,12 @@ from demandgap.constants import (
     TOTAL_LABEL,
 )
 from demandgap.functions import display
-from demandgap.operators.cube import N_PLAN, N_REQUEST, month_axis, month_start, plan_col, request_col, scenario_cube
+from demandgap.operators.cube import N_PLAN, N_REQUEST, month_axis, month_start, monthly_sums, plan_col, request_col, scenario_cube
 from demandgap.operators.domain import (
-    keep_cube_in_domain,
     plan_domain,
     restrict_rows_to_plan_domain,
     rows_outside_plan_domain,
+    sums_in_domain,
 )
 from demandgap.operators.filters import Selection, selection_condition
 from demandgap.operators.filters import filter_dimensions as select_lines
@@ -69,7 +68,7 @@ ALL_KEYS = PRODUCT_KEYS
 
 
 def grain_for(keys: Sequence[str], forecast: bool = False) -> list[str]:
-    """Cube grain holding a report's keys plus every column the domain rule and filters test."""
+    """Keys of monthly sums: a report's keys plus every column the domain rule and filters test."""
     grain = list(keys)
     for extra in (*FILTER_DIMENSIONS, *((DEMAND_TYPE,) if forecast else ())):
         if extra not in grain:
@@ -77,26 +76,27 @@ def grain_for(keys: Sequence[str], forecast: bool = False) -> list[str]:
     return grain
 
 
-def kept_cube(lines: DataFrame, grain: Sequence[str], axis: Sequence[dt.date], selection: Selection | None = None):
-    """Scenario cube of the lines at ``grain``, restricted to the plan domain and a selection.
+def kept_sums(lines: DataFrame, grain: Sequence[str], selection: Selection | None = None) -> tuple[DataFrame, list[dt.date]]:
+    """Monthly sums of the lines at ``grain`` within the plan domain and a selection; and the month axis.
 
-    The domain is read from the unfiltered cube, so selections do not cascade into it. The
-    selection tests only cube keys, so filtering groups equals filtering lines.
+    The domain and the axis are read from all sums, so selections do not cascade into them. The
+    selection tests only keys, so filtering sums equals filtering lines.
     """
-    cube = keep_cube_in_domain(keep(scenario_cube(lines, grain, axis), "cube"))
-    if selection:
-        cube = cube.where(selection_condition(selection))
-    return cube
+    sums = keep(monthly_sums(lines, grain), "monthly-sums")
+    kept = sums_in_domain(sums.where((F.col(N_PLAN) > 0) | (F.col(N_REQUEST) > 0)))
+    return (kept.where(selection_condition(selection)) if selection else kept), month_axis(sums)
 
 
 def report_of(
     lines: DataFrame, spec: ReportSpec, axis: Sequence[dt.date] | None = None, selection: Selection | None = None
 ) -> DataFrame:
-    """One report in the long layout: keys, month (null for row totals), value; totals included."""
-    axis = month_axis(lines) if axis is None else list(axis)
-    cube = kept_cube(lines, grain_for(spec.keys, spec.forecast_only), axis, selection)
-    groups = report_groups(cube, spec, len(axis))
-    return long_report(groups, spec.keys, axis)
+    """One report in the long layout: keys, month (null for row totals), value; totals included.
+
+    ``axis`` names the months to report; by default they are those of the lines.
+    """
+    sums, found = kept_sums(lines, grain_for(spec.keys, spec.forecast_only), selection)
+    axis = found if axis is None else list(axis)
+    return long_report(report_groups(sums, spec, axis), spec.keys, axis)
 
 
 def need_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +173,19 @@ def sum_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _series_cube(lines: DataFrame, axis: Sequence[dt.date]) -> DataFrame:
-    return kept_cube(lines, grain_for(SERIES_KEYS), axis)
+def _series_cube(lines: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    sums, axis = kept_sums(lines, SERIES_KEYS)
+    return scenario_cube(sums, SERIES_KEYS, axis), axis
+
+
+def _series_groups(lines: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    sums, axis = kept_sums(lines, SERIES_KEYS)
+    return report_groups(sums, SERIES_SPEC, axis), axis
 
 
 def aligned_of(lines: DataFrame, fill: bool = False) -> DataFrame:
     """PLAN and REQUEST sums side by side per series-level group and axis month."""
-    axis = month_axis(lines)
-    cube = _series_cube(lines, axis)
+    cube, axis = _series_cube(lines)
     pairs = F.array(
         *[
             F.struct(
@@ -213,17 +218,13 @@ def monthly_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed total over all months of each series-level group's deltas."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    groups = report_groups(_series_cube(lines, axis), SERIES_SPEC, len(axis))
+    groups, _ = _series_groups(demand_entries(spark, data_dir))
     return groups.select(*SERIES_KEYS, F.col(ROW_TOTAL).alias("total"))
 
 
 def one_sided_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series-level groups with kept lines in only one scenario, with that side's total quantity."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    cube = _series_cube(lines, axis)
+    cube, axis = _series_cube(demand_entries(spark, data_dir))
     plan_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(plan_col(i)), F.lit(0.0)) for i in range(len(axis))], F.lit(0.0))
     request_total = reduce(
         lambda a, b: a + b, [F.coalesce(F.col(request_col(i)), F.lit(0.0)) for i in range(len(axis))], F.lit(0.0)
@@ -239,20 +240,19 @@ def one_sided_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TOTAL GERAL figures of the site-and-need variance: one row per axis month and month null."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    groups = report_groups(kept_cube(lines, grain_for(NEED_SPEC.keys), axis), NEED_SPEC, len(axis))
+    sums, axis = kept_sums(demand_entries(spark, data_dir), grain_for(NEED_SPEC.keys))
+    groups = report_groups(sums, NEED_SPEC, axis)
     return grand_totals(groups, len(axis)).select(F.inline(month_entries(axis)))
 
 
-def report_groups_of(lines: DataFrame, axis: Sequence[dt.date]) -> dict[str, DataFrame]:
-    """Groups of all four reports from one cube at the forecast-product grain.
+def report_groups_of(lines: DataFrame) -> tuple[dict[str, DataFrame], list[dt.date]]:
+    """Groups of all four reports from one table of sums at the forecast-product grain, and the axis.
 
-    The cube is the only aggregation over the lines; it is stored once,
-    so the four reports, the domains and the totals read it instead of the lines.
+    That table is the only aggregation over the lines; it is stored once, so the four reports, the
+    domains and the totals read it instead of the lines.
     """
-    cube = kept_cube(lines, grain_for(PRODUCT_KEYS, forecast=True), axis)
-    return {spec.name: report_groups(cube, spec, len(axis)) for spec in ALL_SPECS}
+    sums, axis = kept_sums(lines, grain_for(PRODUCT_KEYS, forecast=True))
+    return {spec.name: report_groups(sums, spec, axis) for spec in ALL_SPECS}, axis
 
 
 def tagged(report: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -262,17 +262,14 @@ def tagged(report: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def all_reports_of(lines: DataFrame) -> DataFrame:
     """The four reports in the long layout, tagged by report name, with null for absent keys."""
-    axis = month_axis(lines)
-    groups = report_groups_of(lines, axis)
+    groups, axis = report_groups_of(lines)
     parts = [tagged(spec.name, long_report(groups[spec.name], spec.keys, axis), spec.keys) for spec in ALL_SPECS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TOTAL GERAL rows each of the four reports ends with: report, month, value."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    groups = report_groups_of(lines, axis)
+    groups, axis = report_groups_of(demand_entries(spark, data_dir))
     parts = [
         total_rows(groups[spec.name], spec.keys, axis).select(F.lit(spec.name).alias("report"), "month", "value")
         for spec in ALL_SPECS
@@ -282,9 +279,7 @@ def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row order of the series report: keys ascending with null after present values, total last."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    groups = report_groups(_series_cube(lines, axis), SERIES_SPEC, len(axis))
+    groups, _ = _series_groups(demand_entries(spark, data_dir))
     body = groups.select(
         F.lit(0).alias("_is_total"), *[F.col(k).alias(f"_sort_{k}") for k in SERIES_KEYS], *show_keys(SERIES_KEYS)
     )
@@ -320,9 +315,7 @@ def flag_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports users see, each cell with its display text and direction of change."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    groups = report_groups_of(lines, axis)
+    groups, axis = report_groups_of(demand_entries(spark, data_dir))
     parts = []
     for spec in (SERIES_SPEC, NEED_SPEC, REQUEST_SPEC):
         report = long_report(groups[spec.name], spec.keys, axis)
@@ -338,9 +331,7 @@ def display_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_series_to_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """Need-report figures beside the series report summed to site, need and month."""
-    lines = demand_entries(spark, data_dir)
-    axis = month_axis(lines)
-    groups = report_groups_of(lines, axis)
+    groups, axis = report_groups_of(demand_entries(spark, data_dir))
     need = long_report(groups[NEED_SPEC.name], NEED_SPEC.keys, axis)
     series = long_report(groups[SERIES_SPEC.name], SERIES_SPEC.keys, axis)
     series_sums = series.groupBy(SITE, NEED, "month").agg(F.sum("value").alias("series_value"))

@@ -1,7 +1,7 @@
 """The four reports of the export, computed together and written as tables.
 
-All four come from one scenario cube at the forecast-product grain (the finest any report
-needs), pinned once, so the export lines are read and shuffled once for the whole set.
+All four come from one table of monthly sums at the forecast-product grain (the finest any report
+needs), stored once, so the export lines are read and shuffled once for the whole set.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgap.constants import TOTAL_LABEL
-from demandgap.operators.cube import month_axis
 from demandgap.operators.reports import ALL_SPECS, long_report, wide_report
 from demandgap.plans.demand import report_groups_of, tagged
 from demandgap.session import table_path
@@ -31,8 +30,7 @@ def compare_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_long_reports(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Write each report (long layout) as its own table named after it; a rerun replaces them."""
-    axis = month_axis(lines)
-    groups = report_groups_of(lines, axis)
+    groups, axis = report_groups_of(lines)
     paths = {}
     for spec in ALL_SPECS:
         path = f"{out_dir.rstrip('/')}/{spec.name}"
@@ -48,8 +46,7 @@ def write_wide_reports(lines: DataFrame, out_dir: str) -> DataFrame:
     ``TOTAL`` of the ``TOTAL GERAL`` row), each computed from the written table.
     """
     spark = lines.sparkSession
-    axis = month_axis(lines)
-    groups = report_groups_of(lines, axis)
+    groups, axis = report_groups_of(lines)
     parts = []
     for spec in ALL_SPECS:
         path = f"{out_dir.rstrip('/')}/{spec.name}"
@@ -67,4 +64,5 @@ def write_wide_reports(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export's four wide reports under the shared output root; return their manifest."""
-    return write_wide_reports(demand_entries(spark, data_dir), table_path(spark, "reports"))
+    out_dir = table_path(spark, "reports", source_tag(spark, data_dir, "demand_entries"))
+    return write_wide_reports(demand_entries(spark, data_dir), out_dir)

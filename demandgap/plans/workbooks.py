@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from demandgap.constants import DIMENSIONS, FILTER_DIMENSIONS, HEADER_OF, PLAN, REQUEST
 from demandgap.functions.numbers import is_missing_marker, read_cell
+from demandgap.operators.books import by_sheet, workbook_layouts
 from demandgap.operators.cycle import META_KEYS, cycle_reports, kept_rows
-from demandgap.operators.months import SHEET_KEYS, classified_headers, comparison_sheets, metadata_headers
+from demandgap.operators.months import SHEET_KEYS, comparison_sheets
 from demandgap.operators.sheets import (
     cell_at,
     cells_as_read,
@@ -31,14 +32,7 @@ from demandgap.operators.sheets import (
     monthly_quantities,
     sheet_layouts,
 )
-from demandgap.plans.headers import (
-    accepted_uploads,
-    available_reports,
-    comparable_uploads,
-    distinct_uploads,
-    invalid_upload_reasons,
-    month_axes,
-)
+from demandgap.plans.headers import comparable_uploads, distinct_uploads
 from demandgap.session import keep, table_path
 from demandgap.sources.tables import filter_choices, sheet_headers, sheet_rows, source_tag, workbook_uploads
 
@@ -150,71 +144,36 @@ def current_versions_of(uploads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def meta_layouts(headers: DataFrame) -> DataFrame:
-    """Per upload and comparison sheet, the positions of PLAN's metadata columns in PLAN order.
-
-    REQUEST columns are matched by the name the sheet reader gives; a name REQUEST lacks
-    leaves a null position (that upload's forecast report is not produced). Also ``n_meta``.
-    """
-    classified = classified_headers(headers.where(comparison_sheets()))
-    meta = metadata_headers(classified)
-    plan = meta.select("upload_id", F.lit(PLAN).alias("sheet"), F.col("position").alias("_order"), "position")
-    request_names = classified.where(F.col("sheet") == REQUEST).select(
-        "upload_id", F.col("name").alias("header"), F.col("position").alias("_request_position")
-    )
-    request = meta.join(request_names, ["upload_id", "header"], "left").select(
-        "upload_id", F.lit(REQUEST).alias("sheet"), F.col("position").alias("_order"), F.col("_request_position").alias("position")
-    )
-    both = plan.unionByName(request)
-    return both.groupBy(*SHEET_KEYS).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_order", "position"))), lambda e: e["position"]).alias(
-            "meta_positions"
-        )
-    )
-
-
-def cycle_lines(scanned: DataFrame, metas: DataFrame) -> DataFrame:
-    """Comparison lines of scanned rows: dimensions, ``meta_keys``, month and qty."""
-    with_meta = scanned.join(metas, list(SHEET_KEYS), "left")
-    meta_keys = F.transform(
-        F.coalesce(F.col("meta_positions"), F.array().cast("array<int>")), lambda p: read_cell(cell_at(p))
-    )
-    return with_meta.select("*", meta_keys.alias(META_KEYS))
+def cycle_lines(scanned: DataFrame) -> DataFrame:
+    """Rows with their layout, and ``meta_keys``: the cells under PLAN's descriptive columns."""
+    positions = F.coalesce(F.col("meta_positions"), F.array().cast("array<int>"))
+    return scanned.select("*", F.transform(positions, lambda p: read_cell(cell_at(p))).alias(META_KEYS))
 
 
 def sheet_tables(uploads: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
-    """The small per-upload and per-sheet tables a comparison of uploads is driven by, each stored.
-
-    ``events``: distinct uploads; ``headers``: classified PLAN and REQUEST headers of uploads
-    having both sheets; ``accepted``: ids of uploads that can be compared; ``available``:
-    (upload, report) pairs they can produce; ``axes``: each upload's sorted month axis;
-    ``layouts``: per sheet, where its dimension and month columns are; ``metas``: per sheet,
-    the positions of PLAN's metadata columns. All are bounded by the number of sheets and
-    their widths, never by the number of data rows, and are stored once, so every later
-    step reads them instead of re-deriving them from the header cells.
+    """The small tables a comparison of uploads is driven by.
+
+    ``events``: distinct uploads; ``accepted``: ids of uploads that can be compared; ``available``:
+    (upload, report) pairs they can produce; ``axes``: each upload's sorted month axis; ``layouts``:
+    per sheet, where its columns are; ``n_meta``: how many descriptive columns PLAN has. All but the
+    events are read from one stored table with a row for each workbook, never from data rows.
     """
     events = keep(distinct_uploads(uploads), "events")
     sheets = headers.where(comparison_sheets()).join(comparable_uploads(events), "upload_id", "left_semi")
-    classified = keep(classified_headers(sheets), "headers")
-    accepted = keep(accepted_uploads(events, classified), "accepted")
-    in_accepted = classified.join(accepted, "upload_id", "left_semi")
+    books = keep(workbook_layouts(sheets), "workbook-layouts")
     return {
         "events": events,
-        "headers": classified,
-        "accepted": accepted,
-        "available": keep(available_reports(events, classified), "available"),
-        "axes": keep(
-            month_axes(events, classified).groupBy("upload_id").agg(F.array_sort(F.collect_list("month")).alias("axis")), "axes"
-        ),
-        "layouts": keep(sheet_layouts(in_accepted), "layouts"),
-        "metas": keep(meta_layouts(in_accepted), "metas"),
+        "accepted": books.select("upload_id"),
+        "available": books.select("upload_id", F.explode("reports").alias("report")),
+        "axes": books.select("upload_id", "axis"),
+        "layouts": by_sheet(books),
+        "n_meta": books.select("upload_id", F.size("plan_meta").alias("n_meta")),
     }
 
 
 def accepted_rows(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """PLAN and REQUEST rows of accepted uploads with their sheet layout attached."""
-    data = rows.where(comparison_sheets()).join(tables["accepted"], "upload_id", "left_semi")
-    return data.join(tables["layouts"], list(SHEET_KEYS), "left")
+    return rows.join(tables["layouts"], list(SHEET_KEYS))
 
 
 def compare_cycle_of(
@@ -225,12 +184,16 @@ def compare_cycle_of(
     With ``selections`` (``upload_id, dimension, chosen``), each upload's saved filters also apply.
     """
     tables = sheet_tables(uploads, headers)
-    lines = cycle_lines(accepted_rows(rows, tables), tables["metas"])
+    monthly = monthly_quantities(
+        kept_rows(comparison_rows(rows, tables), selections), ["upload_id", "scenario", *DIMENSIONS, META_KEYS]
+    )
+    return cycle_reports(monthly, tables["available"], tables["axes"], tables["n_meta"])
+
+
+def comparison_rows(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of accepted uploads as a comparison reads them, their month cells still unread."""
     dims = ["upload_id", F.col("sheet").alias("scenario"), "row_no", *dimension_cells(), META_KEYS, "months", "cells"]
-    kept = kept_rows(lines.select(*dims), selections)
-    monthly = monthly_quantities(kept, ["upload_id", "scenario", *DIMENSIONS, META_KEYS])
-    meta_counts = tables["metas"].where(F.col("sheet") == PLAN).select("upload_id", F.size("meta_positions").alias("n_meta"))
-    return cycle_reports(monthly, tables["available"], tables["axes"], meta_counts)
+    return cycle_lines(accepted_rows(rows, tables)).select(*dims)
 
 
 CYCLE_COLUMNS = ("upload_id", "report", "keys", "month", "value")

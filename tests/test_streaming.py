@@ -13,9 +13,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from demandgap.plans.demand import need_variance
+from demandgap.plans.headers import invalid_upload_reasons
 from demandgap.plans.ingest import ingest_of, ingest_new_uploads, read_ingested, write_ingested
 from demandgap.sources.tables import read_stream, sheet_headers, sheet_rows
-from demandgap.streaming.ingest import start_ingest_stream
+from demandgap.streaming.ingest import start_ingest_stream, upload_arrivals
 from demandgap.streaming.need_variance import need_variance_from_folded, start_need_variance_stream
 from tests.frames import differences
 
@@ -51,20 +52,48 @@ def test_ingest_stream_with_repeated_and_late_events(spark, data_root):
     work = tempfile.mkdtemp(prefix="demandgap-ingest-")
     src, out = os.path.join(work, "src"), os.path.join(work, "out")
     events = spark.read.parquet(os.path.join(source, "workbook_uploads.parquet"))
+    headers, rows = sheet_headers(spark, source), sheet_rows(spark, source)
+    for name, table in (("sheet_headers", headers), ("sheet_rows", rows)):
+        table.coalesce(1).write.parquet(os.path.join(src, f"{name}.parquet"))
     _write_parts(events, src, "workbook_uploads", "upload_id", 3)
     # A repeated delivery of every event, arriving after the stream was stopped.
     events.coalesce(1).write.mode("append").parquet(os.path.join(src, "workbook_uploads.parquet"))
-    headers, rows = sheet_headers(spark, source), sheet_rows(spark, source)
-    first = read_stream(spark, src, "workbook_uploads", max_files_per_trigger=2)
-    start_ingest_stream(first, headers, rows, out).awaitTermination()
-    again = read_stream(spark, src, "workbook_uploads", max_files_per_trigger=2)
-    start_ingest_stream(again, headers, rows, out).awaitTermination()
+    for _ in range(2):
+        start_ingest_stream(upload_arrivals(spark, src, max_files_per_trigger=2), src, out).awaitTermination()
     streamed = read_ingested(spark, out, "demand").toPandas()
     batch = ingest_of(events, headers, rows).toPandas()
     assert len(batch) > 0
     assert differences(streamed, batch) == []
 
 
+def test_sheets_that_arrive_after_their_event_are_ingested_once(spark, data_root):
+    """In a stream that is never stopped, and in a rerun: first events, then headers, then rows."""
+    source = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="demandgap-late-")
+    src, streamed, rerun = (os.path.join(work, name) for name in ("src", "streamed", "rerun"))
+    tables = {name: spark.read.parquet(os.path.join(source, f"{name}.parquet")) for name in ("workbook_uploads", "sheet_headers", "sheet_rows")}
+
+    def deliver(name, condition):
+        tables[name].where(condition).coalesce(1).write.mode("append").parquet(os.path.join(src, f"{name}.parquet"))
+
+    for name in tables:
+        deliver(name, "upload_id % 2 = 0")
+    query = start_ingest_stream(upload_arrivals(spark, src), src, streamed, every="1 second")
+    try:
+        for name in (None, *tables):
+            if name:
+                deliver(name, "upload_id % 2 = 1")
+            write_ingested(spark, src, rerun)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    whole = ingest_of(*tables.values())
+    rejected = {tuple(row) for row in invalid_upload_reasons(*list(tables.values())[:2]).where("reason like 'missing%' or reason = 'no month columns'").collect()}
+    for out in (streamed, rerun):
+        assert differences(read_ingested(spark, out, "demand").toPandas(), whole.toPandas()) == []
+        assert sorted(tuple(row) for row in read_ingested(spark, out, "rejected").collect()) == sorted(rejected)
+
+
 def test_ingestion_goes_on_after_a_stop(spark, data_root):
     """A run stopped before its batch was complete leaves files behind; a rerun must ignore them."""
     source = os.path.join(data_root, "sf0.001")
