@@ -10,7 +10,8 @@ spans that the patterns found in the same corpus.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,13 @@ from demandgap.llm.tables import id_and_text, read_table, slices
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens in a candidate span, at most.
 SPAN_TOKENS = 18
-#: Distinct notations that the random field is trained on.
+#: Digits in a span without an @, at most: a card number's.
+SPAN_DIGITS = 19
+#: Tokens whose candidate spans are scored together, so that long stretches take little memory.
+BLOCK_TOKENS = 1000
+#: Distinct notations that the random field is trained on, and the characters of a stretch to learn from, at most.
 TRAINING_STRETCHES = 300
+TRAINING_CHARS = 200
 STEPS = 60
 PENALTY = 0.01
 
@@ -61,7 +67,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = _NOT_DIGIT.sub("", found)
     return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
@@ -117,24 +124,35 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     return found
 
 
+def token_edges(text: str) -> array:
+    """Where each token of a stretch starts, and its end. Tokens are runs of letters and digits, or single marks."""
+    return array("q", [*(match.start() for match in _TOKEN.finditer(text)), len(text)])
+
+
+def candidate_spans(text: str, edges: Sequence[int], starts: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Spans of whole tokens that may be personal data, by first token and the one after the last."""
+    has_at = "@" in text
+    for first in starts:
+        if not (text[edges[first]].isalnum() or text[edges[first]] in "+("):
+            continue
+        signal, n_digits = False, 0
+        for last in range(first, min(len(edges) - 1, first + SPAN_TOKENS)):
+            piece = text[edges[last] : edges[last + 1]]
+            signal = signal or bool(_SIGNAL.search(piece))
+            n_digits += len(_NOT_DIGIT.sub("", piece))
+            if n_digits > SPAN_DIGITS and not has_at:
+                break
+            if signal and piece[-1].isalnum():
+                yield first, last + 1
+
+
 class Lattice:
-    """All candidate spans of a stretch: they start and end at whole runs of letters and digits."""
+    """All candidate spans of a stretch, with their features."""
 
     def __init__(self, text: str):
-        self.text = text
-        tokens = [match.span() for match in _TOKEN.finditer(text)]
-        self.n_tokens = len(tokens)
-        self.edges = [start for start, _ in tokens] + [len(text)]
-        self.spans: list[tuple[int, int]] = []
-        for first in range(len(tokens)):
-            if not (text[tokens[first][0]].isalnum() or text[tokens[first][0]] in "+("):
-                continue
-            signal = False
-            for last in range(first, min(len(tokens), first + SPAN_TOKENS)):
-                piece = text[slice(*tokens[last])]
-                signal = signal or bool(_SIGNAL.search(piece))
-                if signal and piece[-1].isalnum():
-                    self.spans.append((first, last + 1))
+        self.text, self.edges = text, token_edges(text)
+        self.n_tokens = len(self.edges) - 1
+        self.spans = list(candidate_spans(text, self.edges, range(self.n_tokens)))
         self.features = [span_features(text, self.edges[a], self.edges[b]) for a, b in self.spans]
 
 
@@ -144,33 +162,40 @@ class SpanField:
     def __init__(self, names: dict[str, int], weights: np.ndarray):
         self.names, self.weights = names, weights
 
-    def scores(self, lattice: Lattice) -> np.ndarray:
+    def scores(self, features: list[list[str]]) -> np.ndarray:
         """Score of every candidate span as each kind; unseen features count as nothing."""
-        rows = [[self.names[name] for name in features if name in self.names] for features in lattice.features]
+        rows = [[self.names[name] for name in found if name in self.names] for found in features]
         return np.array([self.weights[row].sum(0) for row in rows]).reshape(-1, len(KINDS))
 
     def best(self, text: str) -> list[Span]:
-        """The best segmentation of a stretch, by dynamic programming over its tokens."""
-        lattice = Lattice(text)
-        if not lattice.spans:
-            return []
-        scores = self.scores(lattice)
-        kinds, best = scores.argmax(1), [0.0] + [-np.inf] * lattice.n_tokens
-        came: list[int | None] = [None] * (lattice.n_tokens + 1)
-        ending = _by_end(lattice)
-        for end in range(1, lattice.n_tokens + 1):
-            best[end] = best[end - 1]
-            for i in ending[end]:
-                if (total := best[lattice.spans[i][0]] + scores[i, kinds[i]]) > best[end]:
-                    best[end], came[end] = total, i
-        spans, end = [], lattice.n_tokens
+        """The best segmentation of a stretch, by dynamic programming over its tokens.
+
+        Candidate spans are made and scored a block of tokens at a time. What is kept for each token
+        is a score and how the best segmentation up to it ends.
+        """
+        edges = token_edges(text)
+        n_tokens = len(edges) - 1
+        best = array("d", [0.0]) + array("d", [-np.inf]) * n_tokens
+        length, kind = bytearray(n_tokens + 1), bytearray(n_tokens + 1)
+        for low in range(0, n_tokens, BLOCK_TOKENS):
+            block = range(low, min(n_tokens, low + BLOCK_TOKENS))
+            spans = list(candidate_spans(text, edges, block))
+            scores = self.scores([span_features(text, edges[a], edges[b]) for a, b in spans])
+            kinds, at = scores.argmax(1) if spans else (), 0
+            for first in block:
+                if best[first] >= best[first + 1]:
+                    best[first + 1], length[first + 1] = best[first], 0
+                while at < len(spans) and spans[at][0] == first:
+                    end = spans[at][1]
+                    if (total := best[first] + scores[at, kinds[at]]) > best[end]:
+                        best[end], length[end], kind[end] = total, end - first, kinds[at]
+                    at += 1
+        found, end = [], n_tokens
         while end > 0:
-            i = came[end]
-            if i is not None:
-                first, last = lattice.spans[i]
-                spans.append((KINDS[kinds[i]], lattice.edges[first], lattice.edges[last]))
-            end = end - 1 if i is None else first
-        return spans[::-1]
+            if length[end]:
+                found.append((KINDS[kind[end]], edges[end - length[end]], edges[end]))
+            end -= length[end] or 1
+        return found[::-1]
 
     @classmethod
     def fit(cls, examples: list[tuple[str, list[Span]]]) -> SpanField:
@@ -197,13 +222,6 @@ class SpanField:
         return field
 
 
-def _by_end(lattice: Lattice) -> list[list[int]]:
-    ending: list[list[int]] = [[] for _ in range(lattice.n_tokens + 1)]
-    for i, (_, end) in enumerate(lattice.spans):
-        ending[end].append(i)
-    return ending
-
-
 def _marginals(lattice: Lattice, scores: np.ndarray) -> np.ndarray:
     """Probability that each candidate span is in the segmentation, as each kind."""
     total = np.logaddexp.reduce(scores, axis=1)
@@ -223,7 +241,8 @@ def train_field(docs: DataFrame, n_stretches: int = TRAINING_STRETCHES) -> SpanF
     """Train on the ``n_stretches`` commonest notations in ``docs``, one example of each.
 
     Stretches where a pattern matched but failed are left out, as what they hold is unknown, except
-    a lone number of card length that is none. Phone numbers are also shown without their country
+    a lone number of card length that is none, and so are those longer than ``TRAINING_CHARS``, as a cut
+    could part a span. Phone numbers are also shown without their country
     code, and examples in pairs, one space apart.
     """
 
@@ -232,7 +251,9 @@ def train_field(docs: DataFrame, n_stretches: int = TRAINING_STRETCHES) -> SpanF
             found = {}
             for text in batch["text"].to_pylist():
                 for start, end in stretches(text) if text and _SIGNAL.search(text) else ():
-                    part = text[start : min(end, start + 200)]
+                    if end - start > TRAINING_CHARS:
+                        continue
+                    part = text[start:end]
                     spans, failed = pattern_spans(part)
                     unclear = any(len(_NOT_DIGIT.sub("", part[a:b])) > (19 if kind == "card" else 15) for kind, a, b in failed if kind != "ip")
                     overlap = any(a[1] < b[2] and b[1] < a[2] for i, a in enumerate(spans) for b in spans[:i])
@@ -263,7 +284,7 @@ def train_field(docs: DataFrame, n_stretches: int = TRAINING_STRETCHES) -> SpanF
         for step in (1, 2, 3)
         for (a, left), (b, right) in zip(labelled, labelled[step:] + labelled[:step])
     ]
-    return SpanField.fit(examples + national[:20] + pairs[:n_stretches])
+    return SpanField.fit(examples + national + pairs[:n_stretches])
 
 
 def find_personal_data(docs: DataFrame, field: SpanField) -> DataFrame:
@@ -325,4 +346,5 @@ def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFram
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, train_field(docs))
     counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(F.encode(_listed("base"), "UTF-8"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+    digest = F.sha2(F.encode(_listed("base"), "UTF-8"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -58,6 +60,61 @@ def test_random_field_separates_what_patterns_run_together(spark):
     assert personal_data.find_personal_data(docs.limit(0), personal_data.train_field(docs.limit(0))).count() == 0
 
 
+def segmentations(n_tokens, spans, at=0):
+    """Every way to choose spans that do not overlap, by their numbers and kinds."""
+    if at == n_tokens:
+        yield []
+        return
+    yield from segmentations(n_tokens, spans, at + 1)
+    for i, (first, last) in enumerate(spans):
+        if first == at:
+            for rest in segmentations(n_tokens, spans, last):
+                yield from ([(i, kind), *rest] for kind in range(len(personal_data.KINDS)))
+
+
+def test_segmentation_and_marginals_equal_enumeration(monkeypatch):
+    """Made-up stretches, random weights: every segmentation is tried."""
+    chance = np.random.default_rng(4)
+    for block_tokens in (1, 2, 1000):
+        monkeypatch.setattr(personal_data, "BLOCK_TOKENS", block_tokens)
+        for text in ("1.2", "a@b 12", "+1 23", "x1-2y", "12 34 5", "(1) 2"):
+            lattice = personal_data.Lattice(text)
+            names = {name: i for i, name in enumerate(sorted({name for found in lattice.features for name in found}))}
+            field = personal_data.SpanField(names, chance.normal(size=(len(names), 4)))
+            scores = field.scores(lattice.features)
+            tried = {tuple(way): sum(scores[i, kind] for i, kind in way) for way in segmentations(lattice.n_tokens, lattice.spans)}
+            best = max(tried, key=tried.get)
+            assert field.best(text) == [(personal_data.KINDS[kind], *(lattice.edges[edge] for edge in lattice.spans[i])) for i, kind in best]
+            expected, total = np.zeros_like(scores), sum(map(math.exp, tried.values()))
+            for way, score in tried.items():
+                for i, kind in way:
+                    expected[i, kind] += math.exp(score) / total
+            assert np.allclose(personal_data._marginals(lattice, scores), expected)
+
+
+def test_very_long_numbers_and_number_tables():
+    """A part of 5,000 digits is an address part like any other; a long table takes little memory."""
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.1")[0][0] == ("ip", 0, 5006)
+    assert personal_data.pattern_spans("9" * 5000 + ".1.1.1")[0] == []
+    field = personal_data.SpanField({"digits 4": 0}, np.ones((1, 4)))
+    table = " ".join(f"{i % 9000 + 1000}" for i in range(40_000))
+    tracemalloc.start()
+    assert len(field.best(table)) == 40_000
+    assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    tracemalloc.stop()
+
+
+def test_registered_personal_data_columns(spark, tmp_path):
+    texts = [*PERSONAL[:4], None, "", "nothing here"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.documents_with_personal_data(spark, str(tmp_path)).collect():
+        base = personal_data.pattern_spans(texts[row.doc_id] or "")[0]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(kind == span[0] for span in base) for kind in personal_data.KINDS]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(",")) and row.n_spans == len(list(filter(None, row.spans.split(","))))
+
+
 def test_license_notices_are_found_reworded_and_repeated(spark):
     mit = licenses.TEMPLATES["MIT"]
     gpl = "This fine work is licensed under the terms of the GNU General Public License, version 3"
