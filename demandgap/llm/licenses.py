@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,33 @@ for _form, _title in (
         NOTICES[f"CC-{_form}-{_version}-header"] = f"licensed under a Creative Commons {_title} {_version} License"
         NAMES[f"CC-{_form}-{_version}-header"] = [f"Creative Commons {_title} {_version}"]
 
+#: Licenses by the identifiers that source files and package descriptions name them with.
+IDENTIFIERS = """
+    0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0
+    ISC LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-2.0 Unlicense Zlib
+""".split()
+for _name in IDENTIFIERS:
+    _others = ["!MIT 0"] if _name == "MIT" else []
+    for _form, _words in (("tag", "SPDX-License-Identifier"), ("line", "License")):
+        NOTICES[f"{_name}-{_form}"] = f"{_words}: {_name}"
+        NAMES[f"{_name}-{_form}"] = [f"{_words} {_name}", *_others]
+for _name, _words in (
+    ("GPL-2.0", "GPLv2"),
+    ("GPL-3.0", "GPLv3"),
+    ("LGPL-2.1", "LGPLv2.1"),
+    ("LGPL-3.0", "LGPLv3"),
+    ("AGPL-3.0", "AGPLv3"),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+):
+    NOTICES[f"{_name}-title"] = _words
+    NAMES[f"{_name}-title"] = [_words]
+#: What follows a license's name in the names of its templates.
+FORMS = re.compile("-(?:full|header|line|short|tag|text|title)$")
+
 #: The notices, and the full texts of licenses from the folder beside this module.
 TEMPLATES = NOTICES | {
     name: pkgutil.get_data(__package__, f"license_texts/{name.removesuffix('-full')}.txt").decode()
@@ -255,20 +283,23 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_co
 
     ``licenses`` lists name, coverage, start and end of each notice that covers at least
     ``min_coverage`` of a template, by start; positions are in characters, end exclusive. Case and
-    marks do not count. Templates named in ``NAMES`` also need the phrases listed there. A null or empty text has none. Repeated rows get a row each; an empty table
-    gives none.
+    marks do not count. Templates named in ``NAMES`` also need the phrases listed there. A notice
+    inside a longer one of the same license is not listed. A null or empty text has none. Repeated
+    rows get a row each; an empty table gives none.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Template(name, text, min_coverage, NAMES.get(name, ())) for name, text in sorted(templates.items())]
-        telling = sorted({word for template in known for word in template.telling})
+        telling = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word in {word for template in known for word in template.telling}:
+            telling.add_word(word)
+        telling.make_automaton()
         for batch in slices(batches):
             found = [list(scan(text or "", known, telling)) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "licenses"])
 
-    def scan(text: str, known: list[Template], telling: list[str]) -> Iterator[dict]:
-        lowered = text.lower()
-        if not any(word in lowered for word in telling):
+    def scan(text: str, known: list[Template], telling: ahocorasick.Automaton) -> Iterator[dict]:
+        if not known or next(telling.iter(text.lower()), None) is None:
             return
         spans = [match.span() for match in _WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
@@ -277,6 +308,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_co
             places[word].append(i)
         hits = [(spans[a][0], spans[b][1], t.name, coverage) for t in known for coverage, a, b in t.find(text, spans, words, places)]
         for start, end, name, coverage in sorted(hits):
+            license_name = FORMS.sub("", name)
+            if any(a <= start and end <= b and b - a > end - start and FORMS.sub("", other) == license_name for a, b, other, _ in hits):
+                continue
             yield {"name": name, "coverage": coverage, "start": start, "end": end}
 
     kind = pa.list_(pa.struct([("name", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -177,9 +177,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     found, last = rows.agg(F.percentile_approx("key", shares, 100 * n_areas), F.max("key")).first()
     edges = np.array(sorted({*(found or []), *([] if last is None else [last])}), np.int64)
 
-    @F.pandas_udf("int")
-    def area_of(keys):
-        return keys.map(lambda key: int(np.searchsorted(edges, key))).astype("int32")
+    @F.arrow_udf("int")
+    def area_of(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(edges, keys.to_numpy()), pa.int32())
 
     here = F.struct(F.col("area").alias("area"), F.lit(False).alias("after"))
     following = F.struct(F.pmod(F.col("area") + 1, F.lit(max(1, len(edges)))).alias("area"), F.lit(True).alias("after"))

@@ -23,6 +23,9 @@ from demandgap.llm.vocabulary import vocabulary_path
 PIECES = "piece_bpe_32k.model"
 #: Stands for the space before a word.
 WORD_START = "▁"
+#: Words from this many characters on are scored by themselves: alone in the trie, they would cost a
+#: whole level for each character.
+LONG_WORD = 400
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,6 +54,12 @@ class UnigramModel:
     def count(self, words: list[str]) -> np.ndarray:
         """Tokens of each distinct word, by the best-scoring cut, the fewest tokens at a tie."""
         lengths = np.array(list(map(len, words)), np.int64)
+        long = np.flatnonzero(lengths >= LONG_WORD)
+        if len(long):
+            short, counts = np.flatnonzero(lengths < LONG_WORD), np.zeros(len(words), np.int64)
+            counts[short] = self.count([words[i] for i in short])
+            counts[long] = [self._count_long(words[i]) for i in long]
+            return counts
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
         starts, counts = np.cumsum(lengths) - lengths, np.zeros(len(words), np.int64)
         alive, node = np.flatnonzero(lengths > 0), np.zeros(int((lengths > 0).sum()), np.int64)
@@ -68,6 +77,18 @@ class UnigramModel:
             alive, node = alive[~ends], node[~ends]
         return counts
 
+    def _count_long(self, word: str) -> int:
+        """The same for one word, with the scores of the last places only."""
+        best = [(0.0, 0)]
+        for end, letter in enumerate(word, 1):
+            n_bytes = len(letter.encode())
+            cuts = [(best[-1][0] + self.rarest * n_bytes, best[-1][1] - n_bytes)]
+            for length in range(1, min(len(best), self.longest) + 1):
+                if (score := self.scores.get(word[end - length : end])) is not None:
+                    cuts.append((best[-length][0] + score, best[-length][1] - 1))
+            best = [*best[1 - self.longest :], max(cuts)]
+        return -best[-1][1]
+
     def _extend(self, best: np.ndarray, tokens: np.ndarray, hashes: np.ndarray, letter: np.ndarray):
         """Score the nodes of one level. Column i of ``best`` and ``tokens`` belongs to the ancestor
         i levels above the parent; column i of ``hashes`` to the i last characters."""

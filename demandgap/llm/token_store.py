@@ -74,11 +74,6 @@ class Boundaries:
         chunk = int.from_bytes(self.low[first // 8 : (first + self.low_bits + 7) // 8].tobytes(), "little")
         return high << self.low_bits | chunk >> first % 8 & (1 << self.low_bits) - 1
 
-    def all(self) -> np.ndarray:
-        low = np.unpackbits(self.low, count=self.length * self.low_bits, bitorder="little").reshape(self.length, self.low_bits)
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.length)
-        return (high << self.low_bits) + (low.astype(np.int64) << np.arange(self.low_bits)).sum(1)
-
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
     """Encode every row of ``docs`` (``doc_id``, ``text``) and write the store to ``path``.
@@ -122,7 +117,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for segment, doc_ids, id_bytes, ids, bounds in zip(*(batch[c] for c in ("segment", "doc_ids", "id_bytes", "ids", "bounds"))):
                 ids = np.frombuffer(ids.as_buffer(), f"<u{id_bytes.as_py()}").astype("<u4")
-                ends = Boundaries(bounds.as_py()).all()
+                bounds = Boundaries(bounds.as_py())
+                ends = np.fromiter(map(bounds.__getitem__, range(len(bounds))), np.int64, len(bounds))
                 starts = np.r_[0, ends[:-1]]
                 columns = {
                     "segment": pa.array(np.full(len(ends), segment.as_py())),

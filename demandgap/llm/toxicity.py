@@ -120,12 +120,13 @@ def train_classifier(docs: DataFrame, labels: DataFrame, texts_per_class: int =
 
     At most ``texts_per_class`` texts of each class come to the driver, chosen by a hash of their
     id. Each then stands for its share of the class. Rows of the held-out fold, null labels and
-    null texts are never learned from. With one class only, every score is that class's share.
+    null texts are never learned from; an id marked both ways counts as toxic. With one class only, every score is that class's share.
 
     Ids are chosen before texts are read, so only the chosen texts leave their files.
     """
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     marked = marked.where(F.col("toxic").isin(0, 1) & ~held_out()).join(id_and_text(docs).where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = dict(tuple(row) for row in marked.groupBy("toxic").count().collect())
     label_of: dict[int, int] = {}
     for label in totals:

@@ -30,6 +30,7 @@ def vocabulary_path(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+@cache
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a .json file; the names of its special tokens are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -141,12 +141,34 @@ def test_related_licenses_are_told_apart(spark):
         gpl.replace("General", "Lesser General") + " 2.1": ["LGPL-2.1"],
         gpl.replace("General", "Affero General") + " 3": ["AGPL-3.0"],
         f"{gpl} 9": [],
+        "# SPDX-License-Identifier: MIT": ["MIT-tag"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-tag"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0-tag"],
+        "License: Apache-2.0": ["Apache-2.0-line"],
+        "License: GPLv3": ["GPL-3.0-title"],
+        "This is LGPLv2.1 code": ["LGPL-2.1-title"],
+        "MIT License\n\nCopyright (c) 2020 Nobody": ["MIT-title"],
+        "The license of MIT graduates": [],
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     found = {r.doc_id: sorted(x.name for x in r.licenses) for r in licenses.find_licenses(docs).collect()}
     assert [found[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_registered_license_columns_equal_trying_every_template(spark, tmp_path):
+    """Without the search for telling words first: each template against each text."""
+    texts = [*list(licenses.NOTICES.values())[::7], "no notice under the sun", None, f"x {licenses.NOTICES['ISC']} y {licenses.NOTICES['Zlib']}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    known = [licenses.Template(name, text, licenses.MIN_COVERAGE, licenses.NAMES.get(name, ())) for name, text in licenses.TEMPLATES.items()]
+    for row in licenses.licensed_documents(spark, str(tmp_path)).collect():
+        words = [match.span() for match in re.finditer(r"[^\W_]+", texts[row.doc_id] or "")]
+        plain = [texts[row.doc_id][a:b].lower() for a, b in words]
+        places = {word: [i for i, other in enumerate(plain) if other == word] for word in plain}
+        found = {licenses.FORMS.sub("", template.name) for template in known if list(template.find(texts[row.doc_id] or "", words, plain, places))}
+        assert row.n_notices == len(row.licenses) >= len(found)
+        assert {licenses.FORMS.sub("", notice.name) for notice in row.licenses} == found
+
+
 def test_full_license_texts_are_found_by_name(spark):
     full = {name: text for name, text in licenses.TEMPLATES.items() if name.endswith("-full")}
     affero = full["GPL-3.0-full"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")

@@ -41,7 +41,7 @@ def test_boundaries_round_trip(n):
     values = np.cumsum(np.random.default_rng(n).integers(0, 900, n))
     bounds = token_store.Boundaries(token_store.Boundaries.encode(values))
     assert len(bounds) == n
-    assert bounds.all().tolist() == [bounds[i] for i in range(n)] == values.tolist()
+    assert [bounds[i] for i in range(n)] == values.tolist()
 
 
 def test_token_store_round_trip(spark, docs, no_docs):
@@ -140,6 +140,8 @@ def test_token_counts_equal_word_by_word_scoring(docs, no_docs, prose):
     texts = {text for text in prose if len(text) < 2000} | {"日本語 zażółć 😀x"}
     words = sorted({token_counts.WORD_START + word for text in texts for word in text.split(" ") if word})
     assert model.count(words).tolist() == [count(word) for word in words]
+    long = [token_counts.WORD_START + "".join(words)[:n] for n in (token_counts.LONG_WORD - 1, token_counts.LONG_WORD, 3000)]
+    assert model.count(long).tolist() == [count(word) for word in long]
     known = dict(zip(words, model.count(words).tolist()))
     found = {row.doc_id: row for row in token_counts.count_tokens(docs, path).collect()}
     assert (found[0].n_words, found[0].n_tokens) == (
