@@ -173,7 +173,8 @@ def sum_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _series_cube(lines: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+def series_cube(lines: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """Both sides' sums per series-level group within the plan domain, and the month axis."""
     sums, axis = kept_sums(lines, SERIES_KEYS)
     return scenario_cube(sums, SERIES_KEYS, axis), axis
 
@@ -185,7 +186,7 @@ def _series_groups(lines: DataFrame) -> tuple[DataFrame, list[dt.date]]:
 
 def aligned_of(lines: DataFrame, fill: bool = False) -> DataFrame:
     """PLAN and REQUEST sums side by side per series-level group and axis month."""
-    cube, axis = _series_cube(lines)
+    cube, axis = series_cube(lines)
     pairs = F.array(
         *[
             F.struct(
@@ -224,7 +225,7 @@ def row_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_sided_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series-level groups with kept lines in only one scenario, with that side's total quantity."""
-    cube, axis = _series_cube(demand_entries(spark, data_dir))
+    cube, axis = series_cube(demand_entries(spark, data_dir))
     plan_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(plan_col(i)), F.lit(0.0)) for i in range(len(axis))], F.lit(0.0))
     request_total = reduce(
         lambda a, b: a + b, [F.coalesce(F.col(request_col(i)), F.lit(0.0)) for i in range(len(axis))], F.lit(0.0)
