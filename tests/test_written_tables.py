@@ -49,6 +49,8 @@ def test_report_sheets_keep_missing_and_zero_keys_apart(spark, book):
     write_exports(*book, out)
     manifest = {(r.upload_id, r.ordinal): (r.sheet_name, r.n_rows) for r in write_exports(*book, out).collect()}
     assert [manifest[1, i] for i in (1, 2, 3)] == [("PLAN", 3), ("REQUEST", 2), (SERIES, 4)]
+    written = [name for name in os.listdir(f"{out}/workbooks/upload_id=1") if name.endswith(".parquet")]
+    assert len(written) == 1
     sheet = spark.read.parquet(f"{out}/workbooks").where("upload_id = 1").where(f"sheet = '{SERIES}'").orderBy("row_no").collect()
     assert [row.cells for row in sheet] == [
         ["SITE", "PRODUCT NEED", "PRODUCT SERIES", "PRODUCT BRAND", "PRODUCT MARKET", "jan/26", "fev/26", "TOTAL"],
