@@ -136,11 +136,6 @@ def long_report(groups: DataFrame, keys: Sequence[str], axis: Sequence[dt.date])
     return group_rows(groups, keys, axis).unionByName(total_rows(groups, keys, axis))
 
 
-def report_order(keys: Sequence[str]) -> list[Column]:
-    """Row order users read: keys ascending in code-point order, null keys after present ones."""
-    return [F.col(k).asc_nulls_last() for k in keys]
-
-
 def ordered_rows(groups: DataFrame, keys: Sequence[str], axis: Sequence[dt.date]) -> DataFrame:
     """Wide rows with sort columns: ``_is_total``, ``_sort_<key>`` (raw keys), shown keys, months, ``TOTAL``."""
     labels = [month_name(m) for m in axis]
