@@ -8,7 +8,7 @@ those with the clearest ratios are kept, and scoring a text is one pass over its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandgap.llm.tables import id_and_text, parts, read_table
+from demandgap.llm.tables import id_and_text, parts, read_table, slices
+from demandgap.session import keep
 
 #: Characters in an n-gram.
 ORDERS = (4, 5, 6)
@@ -67,31 +68,6 @@ class Classifier:
     weights: np.ndarray
     intercept: float
 
-    @classmethod
-    def fit(cls, texts: list[str | None], toxic: np.ndarray, importance: np.ndarray) -> Classifier:
-        """Learn from labelled texts; ``importance`` says how many texts each stands for."""
-        size = 1 << TABLE_BITS
-        share = float((importance * toxic).sum() + 1) / float(importance.sum() + 2)
-        intercept = float(np.log(share / (1 - share)))
-        if not (0 < toxic.sum() < len(toxic)):
-            return cls(np.zeros(size, np.float32), intercept)
-        counts = np.zeros((2, size))
-        for low in range(0, len(texts), 200):
-            text, ngram = features(texts[low : low + 200])
-            for label in (0, 1):
-                counts[label] += np.bincount(ngram[toxic[low + text] == label], minlength=size)
-        shares = (counts + 1) / (counts.sum(1, keepdims=True) + size)
-        ratios = np.log(shares[1] / shares[0])
-        clear = np.abs(ratios) * np.sqrt(counts.sum(0)) * (counts.sum(0) >= MIN_TEXTS)
-        wanted = np.zeros(size, bool)
-        wanted[np.argsort(-clear)[:FEATURES]] = True
-        wanted &= clear > 0
-        parts = [features(texts[low : low + 200], wanted) for low in range(0, len(texts), 200)]
-        text = np.concatenate([low * 200 + part[0] for low, part in enumerate(parts)])
-        ngram = np.concatenate([part[1] for part in parts])
-        weights = _regress(text, ngram, ratios, toxic, importance / importance.sum(), intercept)
-        return cls((weights[0] * ratios * wanted).astype(np.float32), weights[1])
-
     def score(self, texts: list[str | None]) -> np.ndarray:
         text, ngram = features(texts, self.weights != 0)
         total = np.bincount(text, self.weights[ngram], minlength=len(texts)) + self.intercept
@@ -115,28 +91,83 @@ def _regress(text, ngram, ratios, toxic, importance, intercept) -> tuple[np.ndar
     return out, float(weights[-1])
 
 
+def count_ngrams(sample: DataFrame, label_of: dict[int, int]) -> np.ndarray:
+    """In how many texts of each class every hashed n-gram occurs.
+
+    Tasks count their own texts, so what the driver gets is bounded by the size of the table.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << TABLE_BITS), np.int64)
+        for batch in slices(batches, 4 << 20):
+            label = np.array([label_of[doc_id] for doc_id in batch["doc_id"].to_pylist()])
+            text, ngram = features(batch["text"].to_pylist())
+            for side in (0, 1):
+                counts[side] += np.bincount(ngram[label[text] == side], minlength=1 << TABLE_BITS)
+        found = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_pydict({"ngram": found, "others": counts[0][found], "toxic": counts[1][found]})
+
+    sums = sample.mapInArrow(run, "ngram long, others long, toxic long").groupBy("ngram").agg(F.sum("others"), F.sum("toxic")).toArrow()
+    counts = np.zeros((2, 1 << TABLE_BITS))
+    counts[:, sums[0].to_numpy()] = sums[1].to_numpy(), sums[2].to_numpy()
+    return counts
+
+
+def clearest_ngrams(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-count ratio of every n-gram, and which ones tell the classes apart best."""
+    shares = (counts + 1) / (counts.sum(1, keepdims=True) + counts.shape[1])
+    ratios = np.log(shares[1] / shares[0])
+    clear = np.abs(ratios) * np.sqrt(counts.sum(0)) * (counts.sum(0) >= MIN_TEXTS)
+    best = np.argsort(-clear, kind="stable")[:FEATURES]
+    return ratios, best[clear[best] > 0]
+
+
+def ngrams_of_texts(sample: DataFrame, chosen: np.ndarray) -> list[tuple[int, list[int]]]:
+    """The ``chosen`` n-grams that each text of the sample holds, by ``doc_id``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(1 << TABLE_BITS, bool)
+        wanted[chosen] = True
+        for batch in slices(batches, 4 << 20):
+            text, ngram = features(batch["text"].to_pylist(), wanted)
+            ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ngrams": pa.ListArray.from_arrays(ends, ngram.astype(np.int64))})
+
+    return sorted(tuple(row) for row in sample.mapInArrow(run, "doc_id long, ngrams array<long>").collect())
+
+
 def train_classifier(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Classifier:
     """Fit on the rows of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    At most ``texts_per_class`` texts of each class come to the driver, chosen by a hash of their
+    At most ``texts_per_class`` texts of each class are learned from, chosen by a hash of their
     id. Each then stands for its share of the class. Rows of the held-out fold, null labels and
-    null texts are never learned from; an id marked both ways counts as toxic. With one class only, every score is that class's share.
+    null texts are never learned from; an id marked both ways counts as toxic. With one class
+    only, every score is that class's share.
 
-    Ids are chosen before texts are read, so only the chosen texts leave their files.
+    Ids are chosen before texts are read, so only the chosen texts leave their files. Tasks turn
+    them into n-grams; the driver gets at most ``FEATURES`` numbers for each, however long it is.
     """
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     marked = marked.where(F.col("toxic").isin(0, 1) & ~held_out()).join(id_and_text(docs).where("text is not null").select("doc_id"), "doc_id", "left_semi")
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = dict(tuple(row) for row in marked.groupBy("toxic").count().collect())
+    share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
+    intercept = float(np.log(share / (1 - share)))
+    if len(totals) < 2:
+        return Classifier(np.zeros(1 << TABLE_BITS, np.float32), intercept)
     label_of: dict[int, int] = {}
     for label in totals:
         chosen = marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class)
         label_of |= {row.doc_id: label for row in chosen.collect()}
-    rows = id_and_text(docs).where(F.col("doc_id").isin(list(label_of)) & F.col("text").isNotNull())
-    found = sorted((row.doc_id, row.text) for row in rows.collect())
+    sample = keep(id_and_text(docs).where(F.col("doc_id").isin(list(label_of)) & F.col("text").isNotNull()), "toxicity-sample")
+    ratios, best = clearest_ngrams(count_ngrams(sample, label_of))
+    found = ngrams_of_texts(sample, best)
     toxic = np.array([label_of[doc_id] for doc_id, _ in found], np.int64)
-    importance = np.array([totals[label] for label in toxic], float) / np.maximum(np.bincount(toxic, minlength=2)[toxic], 1)
-    return Classifier.fit([text for _, text in found], toxic, importance)
+    importance = np.array([totals[label] for label in toxic], float) / np.bincount(toxic)[toxic]
+    text = np.repeat(np.arange(len(found)), [len(held) for _, held in found])
+    ngram = np.array([n for _, held in found for n in held], np.int64)
+    weights, intercept = _regress(text, ngram, ratios, toxic, importance / importance.sum(), intercept)
+    return Classifier((weights * ratios).astype(np.float32), intercept)
 
 
 def held_out():
