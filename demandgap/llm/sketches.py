@@ -168,25 +168,30 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     ``area, after, doc_id, text``: in an area, rows are in descending order of ``doc_id``, and
     those marked ``after`` follow its last row. The first row of all follows the last. So every
-    text and its next one meet in a task without one task seeing all rows.
+    text and its next one meet in a task without one task seeing all rows. Rows without a
+    ``doc_id`` are spread over areas of their own by a hash of their text, which is also their order.
     """
     spark = docs.sparkSession
-    rows = id_and_text(docs).withColumns({"key": F.coalesce("doc_id", F.lit(-(2**63))), "text": F.coalesce("text", F.lit(""))})
+    rows = id_and_text(docs).withColumn("text", F.coalesce("text", F.lit("")))
     n_areas = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [(i + 1) / n_areas for i in range(n_areas)]
-    found, last = rows.agg(F.percentile_approx("key", shares, 100 * n_areas), F.max("key")).first()
-    edges = np.array(sorted({*(found or []), *([] if last is None else [last])}), np.int64)
+    splits = np.array(rows.agg(F.percentile_approx("doc_id", shares, 100 * n_areas)).first()[0] or [], np.int64)
 
     @F.arrow_udf("int")
-    def area_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(edges, keys.to_numpy()), pa.int32())
-
+    def range_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(splits, ids.fill_null(0).to_numpy()), pa.int32())
+
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    unnamed = (-1 - F.pmod(F.xxhash64("text"), F.lit(n_areas))).cast("int")
+    rows = rows.select("*", key.alias("key"), F.when(F.col("doc_id").isNull(), unnamed).otherwise(range_of("doc_id")).alias("area"))
+    firsts = sorted(tuple(row) for row in rows.groupBy("area").agg(F.max("key")).collect())
+    above = [area for area, _ in firsts[1:] + firsts[:1]]
+    edges = spark.createDataFrame([(*first, area) for first, area in zip(firsts, above)], "area int, key long, follows int")
     here = F.struct(F.col("area").alias("area"), F.lit(False).alias("after"))
-    following = F.struct(F.pmod(F.col("area") + 1, F.lit(max(1, len(edges)))).alias("area"), F.lit(True).alias("after"))
-    at_edge = F.col("key").isin(edges.tolist())
+    there = F.struct(F.col("follows").alias("area"), F.lit(True).alias("after"))
     return (
-        rows.withColumn("area", area_of("key"))
-        .select("doc_id", "text", "key", F.explode(F.when(at_edge, F.array(here, following)).otherwise(F.array(here))).alias("to"))
+        rows.join(F.broadcast(edges), ["area", "key"], "left")
+        .select("doc_id", "text", "key", F.explode(F.when(F.col("follows").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("to"))
         .select("to.area", "to.after", "doc_id", "text", "key")
         .repartition("area")
         .sortWithinPartitions("area", "after", F.desc("key"), "text")
@@ -201,9 +206,8 @@ def compare_edited(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     ``doc_id`` order; the last document is followed by the first. ``near_edited`` and ``near_next``
     are the shares of passages in common with the edited text and with the next document. A null
     text is empty, two empty texts are alike, and equal texts have equal fingerprints, which
-    ``compare_fingerprints`` reads. Rows that
-    repeat a ``doc_id`` follow each other in order of text, rows without one come last, and an
-    empty table gives no rows.
+    ``compare_fingerprints`` reads. Rows that repeat a ``doc_id`` follow each other in order of
+    text, rows without one come last, and an empty table gives no rows.
     """
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list, list]]:

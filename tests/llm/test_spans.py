@@ -227,3 +227,18 @@ def test_fingerprints_of_edited_texts(docs, no_docs):
             assert row.near_edited > 0
     assert len(set(prints.values())) == len(prints)
     assert sketches.compare_edited(no_docs).count() == 0
+
+
+def test_each_text_meets_its_next_one(spark):
+    """Ids beyond the whole numbers a double holds, and as many rows without an id."""
+    texts = [f"{i:03}{i * 37 % 101:03}" for i in range(160)]
+    ids = [2**62 + 999_983 * i if i < 80 else None for i in range(160)]
+    found = sketches.compare_edited(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
+    known = {hashlib.sha256((left[:3] + right[:3]).encode()).hexdigest(): (i, j) for i, left in enumerate(texts) for j, right in enumerate(texts)}
+    following = dict(known[row.edited_sha256] for row in found)
+    assert len(found) == len(following) == 160
+    order = [79]
+    while following[order[-1]] != 79:
+        order.append(following[order[-1]])
+    assert order[:80] == list(range(79, -1, -1))
+    assert sorted(order[80:]) == list(range(80, 160))
