@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandgap.plans.drivers import demand_moves_of
+from demandgap.plans.late_loads import late_demand_of
 from demandgap.plans.quality import reconciliation_of, typical_quantities
 from demandgap.plans.selections import selection_impact, selection_impact_of
 from demandgap.plans.submissions import cycle_submissions_of
@@ -134,3 +135,28 @@ def test_typical_quantities_are_medians(spark):
             expected[need] = pytest.approx((known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2)
     rows = [(need, value) for need, values in sizes.items() for value in values]
     assert {r.product_need: r.typical_qty for r in typical_quantities(spark.createDataFrame(rows, "product_need string, qty double")).collect()} == expected
+
+
+def test_late_demand_counts_what_came_after_the_main_load(spark):
+    """PLAN's main load is on days 1 and 2, REQUEST's on day 5. Entry 2 was delivered twice."""
+    lines = [
+        (1, "PLAN", "S", 10.0, _at(1)),
+        (2, "PLAN", "S", 5.0, _at(2)),
+        (2, "PLAN", "S", 5.0, _at(2)),
+        (3, "PLAN", "S", 7.0, _at(9)),
+        (4, "REQUEST", "S", 20.0, _at(5)),
+        (5, "REQUEST", "S", None, _at(5)),
+        (6, "REQUEST", "S", 4.0, _at(20)),
+        (7, "REQUEST", None, 3.0, _at(20)),
+        (8, "DRAFT", "S", 99.0, _at(30)),
+    ]
+    frame = spark.createDataFrame(lines, "entry_id long, scenario string, site string, qty double, loaded_at timestamp")
+    rows = {row.site: tuple(row)[1:] for row in late_demand_of(frame).collect()}
+    assert rows == {"S": (6, 2, 7.0, 4.0, 5.0, 2.0), None: (1, 1, 0.0, 3.0, 0.0, 3.0)}
+    assert late_demand_of(frame.limit(0)).count() == 0
+
+
+def test_equal_loads_count_the_earlier_one(spark):
+    lines = [(1, "PLAN", "S", 1.0, _at(1)), (2, "PLAN", "S", 2.0, _at(5))]
+    frame = spark.createDataFrame(lines, "entry_id long, scenario string, site string, qty double, loaded_at timestamp")
+    assert [(row.n_late, row.late_plan_qty) for row in late_demand_of(frame).collect()] == [(1, 2.0)]
