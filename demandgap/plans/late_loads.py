@@ -25,12 +25,12 @@ def main_loads(days: DataFrame) -> DataFrame:
 def late_demand_of(lines: DataFrame) -> DataFrame:
     """Per site: its entries, the late ones and their quantities, and the gap without and with them.
 
-    The gap is REQUEST minus PLAN. Each entry counts once, a missing quantity counts 0, and entries
-    without a site are a row of their own. Days are those of the session's time zone.
+    The gap is REQUEST minus PLAN. Copies of an entry, equal in all columns, count once. A missing quantity
+    counts 0, and entries without a site are a row of their own. Days are those of the session's time zone.
     """
     entries = lines.where(F.col("scenario").isin(PLAN, REQUEST)).select("entry_id", "scenario", SITE, "qty", F.to_date("loaded_at").alias("day"))
     loaded = keep(
-        entries.dropDuplicates(["entry_id"])
+        entries.distinct()
         .groupBy("scenario", SITE, "day")
         .agg(F.count("*").alias("n"), F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty")),
         "daily-loads",
