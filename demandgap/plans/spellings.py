@@ -30,13 +30,22 @@ def replacements_of(entries: DataFrame) -> DataFrame:
     return counted.join(best, ["column", "key"]).where("spelling != replacement").select("column", "spelling", "replacement")
 
 
+def distinct_entries(lines: DataFrame) -> DataFrame:
+    """``lines`` with each ``entry_id`` once.
+
+    Copies are rare, so tasks that looked for them in their own rows would sort the whole export for
+    nothing. The rows are placed by id first and sorted once, in parts that fit in memory.
+    """
+    return lines.repartition("entry_id").dropDuplicates(["entry_id"])
+
+
 def write_clean_export(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the cleaned ``lines`` as table ``entries`` and what was replaced as ``replacements``.
 
     A rerun replaces both. Returns the cleaned entries, read back.
     """
     spark, folder = lines.sparkSession, out_dir.rstrip("/")
-    entries = keep(lines.dropDuplicates(["entry_id"]), "distinct-entries")
+    entries = keep(distinct_entries(lines), "distinct-entries")
     replacements_of(entries).write.mode("overwrite").parquet(f"{folder}/replacements")
     replacements = spark.read.parquet(f"{folder}/replacements")
     cleaned = entries
