compare_cycle: write each report from stored groups, without a sort

Symptom: compare_cycle spilled to disk while it wrote its reports; a task there held up to 307 MB.
Evidence: one write for all reports sorted every task's rows by report, after each group had become a row for every month. Groups were also summed twice, once for the total rows. On 497,454 sheet rows with 1.5 GB of memory for 6 tasks, 205 MB were spilled, most of it in that sort.
Fix: groups and total rows are stored once, a row for each group. Each report's table is written from its own groups, so nothing is sorted by report. export_comparison_workbook reads the same stored groups instead of storing them again.
Effect: at 1 GB of input CPU 1619 -> 1314 s, shuffle 2.07 -> 2.07 GB, spill 1.65 -> 0.00 GB, read 0.76 -> 1.93 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 2522 -> 442 MB; at 6 GB of input CPU 7152 -> 6241 s, shuffle 29.31 -> 25.59 GB, spill 12.59 -> 2.31 GB, read 4.81 -> 12.98 GB, longest task 31 -> 46 s, peak JVM execution memory of a task 1775 -> 1040 MB; with hot keys, at 1 GB of input CPU 703 -> 646 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.65 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 551 -> 304 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandgap.constants import DIMENSIONS
+from demandgap.constants import DIMENSIONS, REPORTS
 from demandgap.functions.numbers import is_missing_marker, read_cell
 from demandgap.operators.books import by_sheet, workbook_layouts
 from demandgap.operators.cycle import META_KEYS, by_month, cycle_rows, kept_rows
@@ -209,7 +209,9 @@ def write_cycle(reports: DataFrame, out_dir: str) -> DataFrame:
     ``reports`` is ``compare_cycle_of``'s result. A rerun replaces the tables whole. Each is a
     folder ``report=<name>`` under ``out_dir``.
     """
-    reports.write.mode("overwrite").partitionBy("report").parquet(out_dir)
+    # One write for all of them would sort every task's rows by report first, a row for each month.
+    for name in REPORTS:
+        reports.where(F.col("report") == name).drop("report").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/report={name}")
     schema = StructType([*(field for field in reports.schema if field.name != "report"), reports.schema["report"]])
     return reports.sparkSession.read.schema(schema).parquet(out_dir)
 
