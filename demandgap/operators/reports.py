@@ -137,34 +137,25 @@ def long_report(groups: DataFrame, keys: Sequence[str], axis: Sequence[dt.date])
 
 
 def ordered_rows(groups: DataFrame, keys: Sequence[str], axis: Sequence[dt.date]) -> DataFrame:
-    """Wide rows with sort columns: ``_is_total``, ``_sort_<key>`` (raw keys), shown keys, months, ``TOTAL``."""
-    labels = [month_name(m) for m in axis]
-    body = groups.select(
-        F.lit(0).alias("_is_total"),
-        *[F.col(k).alias(f"_sort_{k}") for k in keys],
-        *show_keys(keys),
-        *[F.col(value_col(i)).alias(label) for i, label in enumerate(labels)],
-        F.col(ROW_TOTAL).alias("TOTAL"),
-    )
-    totals = grand_totals(groups, len(axis)).select(
-        F.lit(1).alias("_is_total"),
-        *[F.lit(None).cast("string").alias(f"_sort_{k}") for k in keys],
-        *[F.lit(TOTAL_LABEL).alias(k) for k in keys],
-        *[F.col(value_col(i)).alias(label) for i, label in enumerate(labels)],
-        F.col(ROW_TOTAL).alias("TOTAL"),
-    )
-    return body.unionByName(totals)
+    """Wide rows, their keys as they are: ``_is_total``, the keys (null in the total row), months, ``TOTAL``."""
+    values = [F.col(value_col(i)).alias(month_name(month)) for i, month in enumerate(axis)] + [F.col(ROW_TOTAL).alias("TOTAL")]
+    body = groups.select(F.lit(0).alias("_is_total"), *keys, *values)
+    no_keys = [F.lit(None).cast("string").alias(k) for k in keys]
+    return body.unionByName(grand_totals(groups, len(axis)).select(F.lit(1).alias("_is_total"), *no_keys, *values))
 
 
 def wide_order(keys: Sequence[str]) -> list[Column]:
-    return [F.col("_is_total"), *[F.col(f"_sort_{k}").asc_nulls_last() for k in keys]]
+    return [F.col("_is_total"), *[F.col(k).asc_nulls_last() for k in keys]]
 
 
 def wide_report(groups: DataFrame, keys: Sequence[str], axis: Sequence[dt.date]) -> DataFrame:
     """The layout of the exported sheet: keys, one column per month named ``mmm/yy``, then ``TOTAL``.
 
     Rows are sorted by key (nulls last, before they are shown as ``0``) with the total row last.
-    The sort is a range-partitioned distributed sort.
+    The sort is a range-partitioned distributed sort, and keys get their shown text after it, so each
+    is shuffled once.
     """
     labels = [month_name(m) for m in axis]
-    return ordered_rows(groups, keys, axis).orderBy(*wide_order(keys)).select(*keys, *labels, "TOTAL")
+    label = F.when(F.col("_is_total") == 1, F.lit(TOTAL_LABEL))
+    shown = [F.coalesce(label, F.col(k), F.lit(NULL_KEY_TEXT)).alias(k) for k in keys]
+    return ordered_rows(groups, keys, axis).orderBy(*wide_order(keys)).select(*shown, *labels, "TOTAL")

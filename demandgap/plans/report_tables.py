@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandgap.constants import TOTAL_LABEL
 from demandgap.operators.reports import ALL_SPECS, long_report, wide_report
 from demandgap.plans.demand import report_groups_of, tagged
-from demandgap.session import table_path
+from demandgap.session import keep, table_path
 from demandgap.sources.tables import demand_entries, source_tag
 
 
@@ -50,7 +50,9 @@ def write_wide_reports(lines: DataFrame, out_dir: str) -> DataFrame:
     parts = []
     for spec in ALL_SPECS:
         path = f"{out_dir.rstrip('/')}/{spec.name}"
-        wide_report(groups[spec.name], spec.keys, axis).write.mode("overwrite").parquet(path)
+        # The total row, the sort's ranges and the sorted rows each read the groups, so they are summed once and stored.
+        report = keep(groups[spec.name], "report-groups")
+        wide_report(report, spec.keys, axis).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         first_key = spec.keys[0]
         parts.append(
